@@ -1,10 +1,11 @@
-"""Dense, ordered surrogate ids without a single-task global window.
+"""Dense, ordered surrogate ids without a single-task window.
 
-``row_number()`` over an unpartitioned window pulls every row into one task.
-Instead the rows are range-partitioned on the ordering columns, sorted within
+``row_number()`` over an unpartitioned window -- or over one huge group --
+pulls all of its rows into one task. Instead rows are range-partitioned on the
+ordering columns (a hot group is split over many partitions), sorted within
 each partition, numbered locally, and shifted by the row counts of the
-partitions before them. Only one small row per partition reaches the driver-
-free prefix-sum step, which is broadcast back.
+partitions before them. The shift table has one row per (partition, group) and
+is broadcast back.
 """
 
 from __future__ import annotations
@@ -16,21 +17,28 @@ _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low
 
 
 def assign_dense_ids(df: DataFrame, order: list[str | Column], start: int | Column = 0,
-                     id_col: str = "id") -> DataFrame:
-    """Add ``id_col`` = start + 1, start + 2, ... in ``order`` (which must be a
-    total order over the rows for the ids to be reproducible)."""
+                     id_col: str = "id", group_by: list[str] | None = None) -> DataFrame:
+    """Add ``id_col`` = start + 1, start + 2, ... in ``order``, restarting per
+    ``group_by`` group when given (the group columns must lead ``order``).
+
+    Ids are reproducible when ``order`` is a total order over the rows; rows
+    tied on ``order`` get distinct ids in an unspecified order.
+    """
+    group_by = list(group_by or [])
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tagged = (df.repartitionByRange(*order_cols)
                 .sortWithinPartitions(*order_cols)
                 .withColumn("_mid", F.monotonically_increasing_id())
-                .withColumn("_part", F.shiftright("_mid", _POS_BITS))
-                .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1)))
-    offsets = (tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_off", F.coalesce(
-                   F.sum("_n").over(Window.orderBy("_part")
-                                    .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0))))
+                .withColumn("_part", F.shiftright("_mid", _POS_BITS)))
+    local = Window.partitionBy("_part", *group_by).orderBy("_mid")
+    tagged = tagged.withColumn("_pos", F.row_number().over(local) - 1) if group_by else \
+        tagged.withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1))
+    before = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy("_part", *group_by).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))))
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    return (tagged.join(F.broadcast(offsets.select("_part", "_off")), "_part")
+    return (tagged.join(F.broadcast(offsets.select("_part", *group_by, "_off")),
+                        ["_part", *group_by])
             .withColumn(id_col, (start_col + F.col("_off") + F.col("_pos") + 1).cast("long"))
             .drop("_mid", "_part", "_pos", "_off"))
