@@ -12,18 +12,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.columns import cust_type, parse_date_text
+from storeline.sources.tables import POSITION
 
 RUN_KEYS = ("run_time", "run_id")
 
 
 def pick_one(df: DataFrame, keys: list[str] | tuple[str, ...], order: list,
-             drop_null_keys: bool = True) -> DataFrame:
-    """One row per key: the first by ``order`` (Column expressions)."""
+             drop_null_keys: bool = True, latest: bool = False) -> DataFrame:
+    """One row per key: the first by ``order`` (Column expressions).
+
+    When the frame carries stored positions, rows tied on ``order`` resolve to
+    the earlier written row (the later one with ``latest``, as a row-by-row
+    load would leave it); the position column is dropped from the result.
+    """
     if drop_null_keys:
         for k in keys:
             df = df.where(F.col(k).isNotNull())
+    if POSITION in df.columns:
+        order = list(order) + [F.col(POSITION).desc() if latest else F.col(POSITION)]
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
+    return (df.withColumn("_pick", F.row_number().over(w)).where("_pick = 1")
+            .drop("_pick", POSITION))
 
 
 def distinct_lines(tx: DataFrame) -> DataFrame:
@@ -33,7 +42,7 @@ def distinct_lines(tx: DataFrame) -> DataFrame:
 
 def latest_rows(df: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:
     """One row per key from the greatest (run_time, run_id); null keys set aside."""
-    return pick_one(df, keys, [F.col("run_time").desc(), F.col("run_id").desc()])
+    return pick_one(df, keys, [F.col("run_time").desc(), F.col("run_id").desc()], latest=True)
 
 
 def first_rows(df: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:

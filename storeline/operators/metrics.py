@@ -114,6 +114,7 @@ def daily_kpi_report(lines: DataFrame, cust1: DataFrame, cust2: DataFrame,
                        .agg(F.count_distinct("product_id").alias("total_products"))))
     day_sales = (dated.groupBy(F.col("purchase_date").alias("current_date"))
                  .agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("day_total"),
+                      F.sum(F.col("value").cast("decimal(38,6)")).alias("day_exact"),
                       F.coalesce(F.sum(F.when(F.col("cust_type") == "Cust1", F.col("value"))),
                                  F.lit(0.0)).alias("cust1_sales"),
                       F.coalesce(F.sum(F.when(F.col("cust_type") == "Cust2", F.col("value"))),
@@ -142,7 +143,9 @@ def daily_kpi_report(lines: DataFrame, cust1: DataFrame, cust2: DataFrame,
         F.coalesce(F.try_divide("mean_sum1", "total_cust1"), zero).alias("avg_purchase_cust1"),
         F.coalesce("cust2_sales", zero).alias("cust2_sales"),
         F.coalesce(F.try_divide("mean_sum2", "total_cust2"), zero).alias("avg_purchase_cust2"),
-        F.coalesce(F.col("day_total"), zero).cast("long").alias("total_daily_purchase"),
+        # truncated from an exact decimal sum, so the cut never depends on
+        # the order floating-point partial sums were added in
+        F.coalesce(F.col("day_exact"), F.lit(0)).cast("long").alias("total_daily_purchase"),
         "total_cust1", "total_cust2", "total_products")
 
 

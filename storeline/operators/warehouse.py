@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from storeline.functions.columns import cust_type, parse_date_text
 from storeline.operators.ids import assign_dense_ids
 from storeline.operators.lines import distinct_lines
+from storeline.sources.tables import POSITION
 
 CUST1_COLUMNS = ["unique_id", "segment_id", "age", "gender", "city_category",
                  "stay_in_current_city_years", "marital_status", "visit_prob", "run_id"]
@@ -29,13 +30,19 @@ TRANSACTION_COLUMNS = ["transaction_id", "customer_id", "product_id", "unit_pric
 LOOKUP_COLUMNS = ["customer_id", "cust1_id", "cust2_id", "segment_id", "run_id"]
 
 
-def conform(df: DataFrame, columns: list[str], keep: tuple[str, ...] = ("run_time",)) -> DataFrame:
+def conform(df: DataFrame, columns: list[str], keep: tuple[str, ...] = ("run_time", POSITION)
+            ) -> DataFrame:
     """Lower-case incoming names and keep the target columns in target order
     (plus ``keep`` columns used for ordering)."""
     lowered = df.toDF(*[c.lower() for c in df.columns])
     return lowered.select(*columns, *[k for k in keep if k in lowered.columns])
 
 
+def _run_order_desc(df: DataFrame) -> list:
+    order = [F.col("run_time").desc(), F.col("run_id").desc()]
+    return order + [F.col(POSITION).desc()] if POSITION in df.columns else order
+
+
 def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str],
            columns: list[str]) -> DataFrame:
     """Type-1 upsert of ``batch`` (rows of one or more runs) into ``target``.
@@ -49,7 +56,7 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str],
     for k in keys:
         b = b.where(F.col(k).isNotNull())
     by_key = Window.partitionBy(*keys)
-    latest = by_key.orderBy(F.col("run_time").desc(), F.col("run_id").desc())
+    latest = by_key.orderBy(*_run_order_desc(b))
     b = (b.withColumn("_rn", F.row_number().over(latest))
           .withColumn("first_run_id",
                       F.min_by("run_id", F.struct("run_time", "run_id")).over(by_key))
@@ -86,7 +93,7 @@ def source_ids(cust1: DataFrame, cust2: DataFrame) -> DataFrame:
     """
     def one(df: DataFrame, kind: int) -> DataFrame:
         by_id = Window.partitionBy("unique_id")
-        latest = by_id.orderBy(F.col("run_time").desc(), F.col("run_id").desc())
+        latest = by_id.orderBy(*_run_order_desc(df))
         first = F.struct("run_time", "run_id")
         return (df.where(F.col("unique_id").isNotNull())
                   .withColumn("_rn", F.row_number().over(latest))

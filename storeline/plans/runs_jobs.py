@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from storeline.operators.lines import latest_rows
 from storeline.session import scratch_path
 from storeline.sources import runs, snapshots
-from storeline.sources.tables import SCHEMAS, RUN_TABLES, Tables
+from storeline.sources.tables import POSITION, RUN_TABLES, SCHEMAS, Tables
 
 
 def resume_point(spark: SparkSession, root: str) -> DataFrame:
@@ -31,8 +31,8 @@ def same_day_run_append(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     out = scratch_path(spark, "runs")
     for name in ("run_cust1", "run_cust2", "run_products"):
-        runs.write_run(getattr(t, name), out, name)
-    days = runs.same_day_append(t.run_transactions)
+        runs.write_run(getattr(t, name).drop(POSITION), out, name)
+    days = runs.same_day_append(t.run_transactions.drop(POSITION))
     runs.write_run(days, out, "transactions", run_col="last_run_id")
     schema = T.StructType([f for f in SCHEMAS["run_transactions"].fields
                            if f.name != "run_time"])
@@ -51,7 +51,7 @@ def run_catalog(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     out = scratch_path(spark, "run_output")
     for name in RUN_TABLES:
-        runs.write_run(getattr(t, name), out, name)
+        runs.write_run(getattr(t, name).drop(POSITION), out, name)
     files = runs.list_run_files(spark, out)
     folders = t.run_manifest.select("run_id", "folder").dropDuplicates(["run_id"])
     return (files.join(folders, "run_id", "left")

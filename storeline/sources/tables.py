@@ -7,6 +7,7 @@ fails loudly instead of silently changing a join key's type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 L, I, D, S = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType()
@@ -63,16 +64,32 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of a data folder with its declared schema (when it has one)."""
+POSITION = "_pos"
+
+
+def read_table(spark: SparkSession, root: str, name: str, position: bool = False) -> DataFrame:
+    """Read one table of a data folder with its declared schema (when it has one).
+
+    With ``position`` a ``_pos`` column (file path, row index) records each
+    row's stored position; operators that pick one row among equal keys use it
+    to prefer the earlier written row, so ties resolve the same way on every
+    run and every cluster.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    if position:
+        df = df.withColumn(POSITION, F.struct(F.col("_metadata.file_path").alias("file"),
+                                              F.col("_metadata.row_index").alias("row")))
+    return df
 
 
 class Tables:
-    """Lazy access to the tables of one data folder: ``Tables(spark, root).run_cust1``."""
+    """Lazy access to the tables of one data folder: ``Tables(spark, root).run_cust1``.
+
+    Run tables carry their stored position (see :func:`read_table`).
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -81,4 +98,4 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return read_table(self.spark, self.root, name, position=name in RUN_TABLES)
