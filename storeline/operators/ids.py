@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeline.session import checkpoint_root
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -33,6 +35,11 @@ def assign_dense_ids(df: DataFrame, order: list[str | Column], start: int | Colu
     local = Window.partitionBy("_part", *group_by).orderBy("_mid")
     tagged = tagged.withColumn("_pos", F.row_number().over(local) - 1) if group_by else \
         tagged.withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1))
+    # The numbered rows are used twice (counts and the final join); a reliable
+    # checkpoint pins one numbering so a recomputed partition -- after a lost
+    # executor, or a plan that does not reuse the exchange -- cannot disagree.
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     before = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = (tagged.groupBy("_part", *group_by).agg(F.count(F.lit(1)).alias("_n"))
