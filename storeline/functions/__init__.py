@@ -2,7 +2,7 @@
 normalisation, money, keyed randomness and fuzzy string scores. All return
 built-in Column expressions, so they stay inside whole-stage code generation."""
 
-from storeline.functions.columns import (  # noqa: F401
+from storeline.functions.columns import (
     clean_label,
     cust_type,
     keyed_normal,
@@ -11,4 +11,7 @@ from storeline.functions.columns import (  # noqa: F401
     parse_date_text,
     run_order,
 )
-from storeline.functions.text import partial_ratio, ratio  # noqa: F401
+from storeline.functions.text import partial_ratio, ratio
+
+__all__ = ["clean_label", "cust_type", "keyed_normal", "keyed_uniform", "order_value",
+           "parse_date_text", "run_order", "partial_ratio", "ratio"]
