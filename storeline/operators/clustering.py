@@ -42,7 +42,7 @@ def _means(assigned: DataFrame, cols: list[str], k: int, out: str) -> dict[int,
 
 
 def kmeans(df: DataFrame, cols: list[str], k: int, seed: int = 42, max_passes: int = 1000,
-           out: str = "cluster") -> tuple[DataFrame, list[list[float]]]:
+           out: str = "cluster", mllib_iter: int = 500) -> tuple[DataFrame, list[list[float]]]:
     """k-means on the unscaled columns ``cols``; returns (rows with ``out`` and
     ``sq_dist``, centres). k is lowered to the number of distinct vectors.
 
@@ -57,7 +57,9 @@ def kmeans(df: DataFrame, cols: list[str], k: int, seed: int = 42, max_passes: i
         center = [list(df.agg(*[F.avg(c) for c in cols]).first())]
         return assign(df, cols, center, out), center
     vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(df.select(*cols))
-    model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=50, tol=1e-9).fit(vec)
+    # tol=0 lets MLlib iterate until no centre moves, i.e. the assignment is
+    # stable; the DataFrame passes below then only confirm it (or finish it).
+    model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=mllib_iter, tol=0.0).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     for _ in range(max_passes):
         assigned = assign(df, cols, centers, out)

@@ -80,7 +80,7 @@ def read_table(spark: SparkSession, root: str, name: str, position: bool = False
         reader = reader.schema(SCHEMAS[name])
     df = reader.parquet(table_path(root, name))
     if position:
-        df = df.withColumn(POSITION, F.struct(F.col("_metadata.file_path").alias("file"),
+        df = df.withColumn(POSITION, F.struct(F.col("_metadata.file_name").alias("file"),
                                               F.col("_metadata.row_index").alias("row")))
     return df
 
