@@ -15,22 +15,50 @@ from storeline.operators.ids import assign_dense_ids
 from storeline.operators.taxonomy import best_node
 
 
+# Name fragments that identify the label, price and quantity columns of a source.
+CATEGORY_HINTS = ("category", "product_line")
+PRICE_HINTS = ("price", "unit")
+QUANTITY_HINTS = ("quantity",)
+
+
+def discover_columns(df: DataFrame) -> dict[str, str | None]:
+    """The first column whose lower-cased name holds a hint, per role."""
+    def first(hints):
+        for c in df.columns:
+            if any(h in c.lower() for h in hints):
+                return c
+        return None
+    return {"label": first(CATEGORY_HINTS), "unit_price": first(PRICE_HINTS),
+            "quantity": first(QUANTITY_HINTS)}
+
+
+def observations(df: DataFrame) -> DataFrame:
+    """(label, unit_price, quantity) of a source found by column names; a
+    source without a label column contributes nothing, a missing price or
+    quantity column gives nulls."""
+    cols = discover_columns(df)
+    if cols["label"] is None:
+        return df.sparkSession.createDataFrame([], "label string, unit_price double, quantity int")
+    return df.select(
+        F.col(cols["label"]).cast("string").alias("label"),
+        (F.col(cols["unit_price"]) if cols["unit_price"] else F.lit(None)).cast("double")
+        .alias("unit_price"),
+        (F.col(cols["quantity"]) if cols["quantity"] else F.lit(None)).cast("int").alias("quantity"))
+
+
 def catalog_observations(catalog: DataFrame, seed: int = 42) -> DataFrame:
     """Catalogue prices; the catalogue has no quantity, so each listing gets a
     keyed uniform integer 1-99."""
     qty = (F.floor(keyed_uniform(seed, "catalog_qty", "sku") * 99) + 1).cast("int")
-    return catalog.select(F.col("category_name").alias("label"),
-                          F.col("final_price").alias("unit_price"), qty.alias("quantity"))
+    return observations(catalog.withColumn("quantity", qty))
 
 
 def invoice_observations(invoices: DataFrame) -> DataFrame:
-    return invoices.select(F.col("product_line").alias("label"), "unit_price",
-                           F.col("quantity").cast("int"))
+    return observations(invoices)
 
 
 def line_observations(lines: DataFrame) -> DataFrame:
-    return lines.select(F.col("category").alias("label"), "unit_price",
-                        F.col("quantity").cast("int"))
+    return observations(lines)
 
 
 def to_paths(obs: DataFrame, flat: DataFrame, drop_roots: bool) -> DataFrame:

@@ -170,3 +170,13 @@ def test_impute_single_observation_category(spark):
     r = {x.category_path: x for x in impute_sparse(t).collect()}["R > a"]
     assert math.isclose(r.avg_quantity, 13 / 3, rel_tol=1e-9)
     assert math.isclose(r.std_quantity, (30.854497 + 19.345542) / 2, rel_tol=1e-9)
+
+
+def test_cascade_delete_removes_only_deleted(spark):
+    from storeline.plans.warehouse_jobs import cascade_delete
+    lookup = spark.createDataFrame(
+        [(1, 10, None, 0, "r"), (2, None, 10, 1, "r"), (3, 11, None, 0, "r")],
+        "customer_id long, cust1_id long, cust2_id long, segment_id int, run_id string")
+    c1 = spark.createDataFrame([(10,)], "unique_id long")  # customer 11 was deleted
+    c2 = spark.createDataFrame([(10,)], "unique_id long")
+    assert sorted(r.customer_id for r in cascade_delete(lookup, c1, c2).collect()) == [1, 2]
