@@ -69,7 +69,9 @@ def kde_density(customers: DataFrame, col: str, fits: DataFrame, points: int = 2
     h = fits.where((F.col("column_name") == col) & F.col("bandwidth").isNotNull()).select(
         segment, "n", F.col("bandwidth").alias("h"))
     idx = customers.sparkSession.range(points).select(F.col("id").cast("int").alias("i"))
-    grid = (rng.join(h, segment).crossJoin(F.broadcast(idx))
+    rh = rng.join(h.withColumnRenamed(segment, "_s"), rng[segment].eqNullSafe(F.col("_s"))) \
+        .drop("_s")
+    grid = (rh.crossJoin(F.broadcast(idx))
             .withColumn("x", F.col("lo") + F.col("i") * (F.col("hi") - F.col("lo")) / (points - 1)))
     g = grid.select(segment, "i", "x", "n", "h")
     j = g.join(vals, g[segment].eqNullSafe(vals[segment])).select(
