@@ -28,12 +28,25 @@ def _sq_dist(cols: list[str], center: list[float], prefix: str = "") -> Column:
 
 def assign(df: DataFrame, cols: list[str], centers: list[list[float]], out: str = "cluster"
            ) -> DataFrame:
-    """Nearest centre per row (ties to the lower index) and its squared distance."""
-    cands = F.array(*[F.struct(_sq_dist(cols, c).alias("d"), F.lit(j).alias("j"))
-                      for j, c in enumerate(centers)])
-    best = F.array_min(cands)
-    return df.withColumn("_best", best).withColumn(out, F.col("_best.j")).withColumn(
-        "sq_dist", F.col("_best.d")).drop("_best")
+    """Nearest centre per row (ties to the lower index) and its squared distance.
+
+    The centres travel as data -- one broadcast row holding an array of
+    centres -- not as literals, so every Lloyd pass reuses the same compiled
+    code however many centres and passes there are.
+    """
+    spark = df.sparkSession
+    cdf = spark.createDataFrame([(centers,)], "_c array<array<double>>")
+    vec = F.array(*[F.col(c).cast("double") for c in cols])
+
+    def dist(c):
+        return F.aggregate(F.zip_with("_v", c, lambda x, y: (x - y) * (x - y)), F.lit(0.0),
+                           lambda acc, v: acc + v)
+
+    best = F.array_min(F.transform("_c", lambda c, j: F.struct(dist(c).alias("d"), j.alias("j"))))
+    return (df.withColumn("_v", vec).crossJoin(F.broadcast(cdf))
+            .withColumn("_best", best)
+            .withColumn(out, F.col("_best.j")).withColumn("sq_dist", F.col("_best.d"))
+            .drop("_best", "_v", "_c"))
 
 
 def _means(assigned: DataFrame, cols: list[str], k: int, out: str) -> dict[int, list[float]]:
@@ -42,30 +55,36 @@ def _means(assigned: DataFrame, cols: list[str], k: int, out: str) -> dict[int,
 
 
 def kmeans(df: DataFrame, cols: list[str], k: int, seed: int = 42, max_passes: int = 1000,
-           out: str = "cluster", mllib_iter: int = 500) -> tuple[DataFrame, list[list[float]]]:
+           out: str = "cluster", distinct: int | None = None
+           ) -> tuple[DataFrame, list[list[float]]]:
     """k-means on the unscaled columns ``cols``; returns (rows with ``out`` and
     ``sq_dist``, centres). k is lowered to the number of distinct vectors.
 
-    The input should be cached by the caller: it is scanned once per pass.
+    MLlib's k-means|| start and iterations come first; Lloyd passes run as
+    DataFrame aggregates until the assignment is stable, so every point ends
+    nearest to the mean of its own cluster. Each pass is one distributed
+    aggregate; only the k centres reach the driver. Empty clusters are
+    re-seeded with the points farthest from their centres. The input should be
+    cached by the caller: it is scanned once per pass.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    distinct = df.select(*cols).distinct().count()
+    if distinct is None:
+        distinct = df.select(*cols).distinct().count()
     k = max(1, min(k, distinct))
     if k == 1:
         center = [list(df.agg(*[F.avg(c) for c in cols]).first())]
         return assign(df, cols, center, out), center
     vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(df.select(*cols))
-    # tol=0 lets MLlib iterate until no centre moves, i.e. the assignment is
-    # stable; the DataFrame passes below then only confirm it (or finish it).
-    model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=mllib_iter, tol=0.0).fit(vec)
+    # tol=0 lets MLlib iterate until no centre moves; the passes below then
+    # usually only confirm the assignment.
+    model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=500, tol=0.0).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     for _ in range(max_passes):
         assigned = assign(df, cols, centers, out)
         means = _means(assigned, cols, k, out)
         if len(means) < k:
-            # Re-seed empty clusters with the points farthest from their centre.
             far = (assigned.orderBy(F.col("sq_dist").desc()).select(*cols)
                    .limit(4 * k).collect())
             used = {tuple(v) for v in means.values()}

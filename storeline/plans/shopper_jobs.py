@@ -97,13 +97,22 @@ def shopper_segmentation(spark: SparkSession, root: str, k: int = 5, seed: int =
     return labels.join(prof, "cluster").select("user_id", "cluster", "size", "mean_spend")
 
 
-def elbow_curve(spark: SparkSession, root: str, ks: range = range(2, 50), seed: int = 42
-                ) -> DataFrame:
+def elbow_curve(spark: SparkSession, root: str, ks: range = range(2, 50), seed: int = 42,
+                parallel: int = 8) -> DataFrame:
+    """Within-cluster sum of squares per k. The fits are independent Spark
+    jobs over one cached feature table, submitted from a few driver threads
+    so the cluster works on several k at once."""
+    from concurrent.futures import ThreadPoolExecutor
+
     feats = _cached_features(spark, root)
-    rows = []
-    for k in ks:
-        assigned, _ = cl.kmeans(feats, FEATURES, k, seed)
-        rows.append((k, float(cl.wcss(assigned))))
+    distinct = feats.select(*FEATURES).distinct().count()
+
+    def fit(k: int) -> tuple[int, float]:
+        assigned, _ = cl.kmeans(feats, FEATURES, k, seed, distinct=distinct)
+        return k, float(cl.wcss(assigned))
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rows = sorted(pool.map(fit, ks))
     feats.unpersist()
     return spark.createDataFrame(rows, "k int, wcss double")
 
