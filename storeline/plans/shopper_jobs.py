@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from storeline.operators import clustering as cl
 from storeline.operators import features as ft
+from storeline.operators.ids import assign_dense_ids
 from storeline.operators.lines import latest_rows
 from storeline.session import checkpoint_root, scratch_path
 from storeline.sources.tables import Tables
@@ -118,12 +119,13 @@ def elbow_curve(spark: SparkSession, root: str, ks: range = range(2, 50), seed:
 
 
 def knn_distances(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    from pyspark.sql import Window
+    """Distance to the k-th nearest shopper, ranked ascending; the global rank
+    is numbered by range partitions and offsets, not in one task."""
     feats = _cached_features(spark, root)
     kth = cl.kth_neighbour_distance(feats, "user_id", FEATURES, k)
-    w = Window.orderBy(F.col("kth_distance").asc_nulls_last(), "user_id")
-    return feats.select("user_id").join(kth, "user_id", "left").withColumn(
-        "rank", F.row_number().over(w).cast("long"))
+    joined = feats.select("user_id").join(kth, "user_id", "left")
+    return assign_dense_ids(joined, [F.col("kth_distance").asc_nulls_last(), F.col("user_id")],
+                            0, "rank").select("user_id", "kth_distance", "rank")
 
 
 def dbscan_clusters(spark: SparkSession, root: str, eps: float = 1.0, min_samples: int = 3

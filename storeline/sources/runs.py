@@ -74,8 +74,10 @@ def same_day_append(tx: DataFrame) -> DataFrame:
     which one grouped minimum per (run_time, transaction_id) decides.
     """
     first = Window.partitionBy("run_time", "transaction_id")
-    day = Window.partitionBy("run_time")
+    # one row per run date, aggregated map-side: a day's rows are never
+    # gathered into one task just to name its last run
+    last = tx.groupBy("run_time").agg(F.max("run_id").alias("last_run_id"))
     return (tx.withColumn("_first_run", F.min("run_id").over(first))
             .where(F.col("run_id") == F.col("_first_run"))
-            .withColumn("last_run_id", F.max("run_id").over(day))
-            .drop("_first_run"))
+            .drop("_first_run")
+            .join(F.broadcast(last), "run_time"))
