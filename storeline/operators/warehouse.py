@@ -250,3 +250,23 @@ def load_report(spark: SparkSession, root: str, version: str | None = None) -> D
     version = version or current_version(spark, root)
     return (spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/_commits")
             .where(F.col("version") == version).select("table_name", "rows"))
+
+
+WAREHOUSE_TABLES = ("cust1", "cust2", "products", "customers_lookup", "transactions")
+
+
+def load_runs(spark: SparkSession, cust1: DataFrame, cust2: DataFrame, products: DataFrame,
+              transactions: DataFrame, target: str) -> str:
+    """Apply run files to the warehouse published under ``target`` (empty when
+    nothing is committed yet) and publish the result as a new version.
+
+    Loading the same runs again yields the same tables: upserts rewrite the
+    same values, known source ids keep their keys and no transaction id is
+    appended twice.
+    """
+    version = current_version(spark, target)
+    existing = None
+    if version is not None:
+        existing = {n: read_published(spark, target, n, version) for n in WAREHOUSE_TABLES}
+    state = warehouse_state(cust1, cust2, products, transactions, existing)
+    return publish(spark, state, target)

@@ -201,3 +201,15 @@ def test_sample_is_reproducible_and_bounded(spark, small_root, job):
     b = model_jobs.sample_rows(spark, small_root, max_rows=100, seed=3)
     assert a.count() == 100
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_second_load_of_same_runs_changes_nothing(spark, small_root):
+    t = Tables(spark, small_root)
+    target = tempfile.mkdtemp(prefix="warehouse-")
+    v1 = wh.load_runs(spark, t.run_cust1, t.run_cust2, t.run_products, t.run_transactions, target)
+    v2 = wh.load_runs(spark, t.run_cust1, t.run_cust2, t.run_products, t.run_transactions, target)
+    assert v1 != v2 and wh.current_version(spark, target) == v2
+    for name in wh.WAREHOUSE_TABLES:
+        a = wh.read_published(spark, target, name, v1)
+        b = wh.read_published(spark, target, name, v2)
+        assert _sorted(a, *a.columns) == _sorted(b, *a.columns), name
