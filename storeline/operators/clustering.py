@@ -186,9 +186,11 @@ def kth_neighbour_distance(points: DataFrame, key: str, cols: list[str], k: int
     reach = 1
     while True:
         pairs = neighbour_pairs(points, key, cols, width, reach, grid_dims, queries=pending)
-        kth = pairs.groupBy("q").agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.element_at(F.array_sort(F.collect_list("dist")), k).alias("_d"))
+        # keep each point's k nearest candidates; Spark limits every group to
+        # k rows map-side (WindowGroupLimit), so a dense cell never piles up
+        nearest = pairs.withColumn("_r", F.row_number().over(
+            Window.partitionBy("q").orderBy("dist"))).where(F.col("_r") <= k)
+        kth = nearest.groupBy("q").agg(F.count(F.lit(1)).alias("_n"), F.max("dist").alias("_d"))
         kth = kth.checkpoint(eager=True)
         ok = kth.where((F.col("_n") >= k) & (F.col("_d") <= reach * width)).select(
             F.col("q").alias(key), F.col("_d").alias("kth_distance"))
