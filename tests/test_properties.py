@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from storeline.functions.columns import parse_date_text
 from storeline.operators import clustering as cl
 from storeline.operators import inventory, marts
 from storeline.operators import warehouse as wh
@@ -213,3 +214,21 @@ def test_second_load_of_same_runs_changes_nothing(spark, small_root):
         a = wh.read_published(spark, target, name, v1)
         b = wh.read_published(spark, target, name, v2)
         assert _sorted(a, *a.columns) == _sorted(b, *a.columns), name
+
+
+def test_stream_daily_sales_with_lateness_emits_each_day_once(spark, small_root):
+    # made-up arrival order: a later file holds lines dated long before the
+    # days already seen, so they arrive after the watermark passed them
+    src = tempfile.mkdtemp(prefix="stream-late-")
+    tx = Tables(spark, small_root).run_transactions.drop("_pos")
+    d = F.coalesce(parse_date_text("date_purchased"), F.lit("2025-06-01").cast("date"))
+    tx.where(d >= F.lit("2025-07-01").cast("date")).coalesce(1).write.parquet(src + "/a")
+    tx.where(d < F.lit("2025-02-01").cast("date")).coalesce(1).write.parquet(src + "/b")
+    target = tempfile.mkdtemp(prefix="stream-late-out-")
+    stream = jobs.read_stream(spark, src + "/*", SCHEMAS["run_transactions"], max_files=1)
+    stats = jobs.daily_sales(stream, target + "/t", target + "/c", lateness="2 days")
+    assert stats["batches"] >= 2
+    out = sinks.latest_committed(spark, target + "/t", jobs.DAILY_OUT)
+    rows = out.collect() if out is not None else []
+    assert rows
+    assert len(rows) == len({(r.day, r.cust_type) for r in rows})
