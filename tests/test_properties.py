@@ -232,3 +232,6 @@ def test_stream_daily_sales_with_lateness_emits_each_day_once(spark, small_root)
     rows = out.collect() if out is not None else []
     assert rows
     assert len(rows) == len({(r.day, r.cust_type) for r in rows})
+    # the January lines arrived after the watermark had passed them
+    assert all(r.day.month >= 7 for r in rows)
+    assert stats["late_rows"] > 0
