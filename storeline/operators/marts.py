@@ -132,13 +132,15 @@ def segment_at_add(fact: DataFrame, tx_first_run: DataFrame, history: DataFrame)
     """Segment of each fact row as of the run in which the row was first added.
 
     ``tx_first_run``: (transaction_id, tx_run) -- run ordinal of the line's
-    earliest export; ``history``: (customer_id, run_ord, segment_id) -- every
-    export of the customer. The row enters the fact once both the line and its
+    earliest export; ``history``: (customer_id, run_ord, segment_id[,
+    export_order]) -- every export of the customer. The row enters the fact once both the line and its
     customer were loaded, so at run max(tx_run, customer's first run); its
     segment is the customer's latest export up to that run. The range lookup
     runs per customer over that customer's few exports, after reducing the
     fact to distinct (customer, add run) pairs.
     """
+    # a customer exported twice in one run: the later written export wins
+    order = "export_order" if "export_order" in history.columns else "run_ord"
     first_cust = history.groupBy("customer_id").agg(F.min("run_ord").alias("cust_run"))
     f = (fact.join(tx_first_run, "transaction_id")
          .join(first_cust, "customer_id")
@@ -146,7 +148,7 @@ def segment_at_add(fact: DataFrame, tx_first_run: DataFrame, history: DataFrame)
     pairs = f.select("customer_id", "add_run").distinct()
     seg = (pairs.join(history, "customer_id").where(F.col("run_ord") <= F.col("add_run"))
            .groupBy("customer_id", "add_run")
-           .agg(F.max_by("segment_id", "run_ord").alias("seg_at_add")))
+           .agg(F.max_by("segment_id", order).alias("seg_at_add")))
     return (f.join(seg, ["customer_id", "add_run"], "left")
             .withColumn("segment_id", F.col("seg_at_add")).select(*FACT_COLUMNS))
 

@@ -10,7 +10,7 @@ from storeline.operators import marts
 from storeline.operators import warehouse as wh
 from storeline.operators.lines import distinct_lines
 from storeline.session import scratch_path
-from storeline.sources.tables import Tables
+from storeline.sources.tables import POSITION, Tables
 
 DATE_END = "2026-01-02"
 
@@ -68,12 +68,13 @@ def fct_order_incremental(spark: SparkSession, root: str, full_refresh: bool = F
               .select("transaction_id", F.col("run_ord").alias("tx_run")))
     keys = wh.lookup_keys(state["customers_lookup"])
     exports = (t.run_cust1.select(F.lit("Cust1").alias("kind"), "unique_id", "segment_id",
-                                  "run_time", "run_id")
+                                  "run_time", "run_id", POSITION)
                .unionByName(t.run_cust2.select(F.lit("Cust2").alias("kind"), "unique_id",
-                                               "segment_id", "run_time", "run_id"))
+                                               "segment_id", "run_time", "run_id", POSITION))
                .where(F.col("unique_id").isNotNull()))
     history = (exports.join(keys, ["kind", "unique_id"]).join(runs, ["run_time", "run_id"])
-               .select("customer_id", "run_ord", "segment_id"))
+               .select("customer_id", "run_ord", "segment_id",
+                       F.struct("run_ord", POSITION).alias("export_order")))
     source = marts.segment_at_add(fact, tx_run, history)
     return marts.fct_order_incremental(None, source, full_refresh)
 

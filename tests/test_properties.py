@@ -235,3 +235,30 @@ def test_stream_daily_sales_with_lateness_emits_each_day_once(spark, small_root)
     # the January lines arrived after the watermark had passed them
     assert all(r.day.month >= 7 for r in rows)
     assert stats["late_rows"] > 0
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_incremental_fact_equals_run_by_run_replay(spark, small_root, odd_root, which):
+    """The one-plan incremental fact equals loading the runs one at a time and
+    appending each run's new fact rows (brute force over the runs)."""
+    from storeline.plans import mart_jobs
+
+    root = small_root if which == "small" else odd_root
+    t = Tables(spark, root)
+    got = {r.transaction_id: r.segment_id
+           for r in mart_jobs.fct_order_incremental(spark, root).collect()}
+    runs = sorted({(r.run_time, r.run_id) for r in t.run_transactions.select(
+        "run_time", "run_id").union(t.run_cust1.select("run_time", "run_id"))
+        .union(t.run_cust2.select("run_time", "run_id")).distinct().collect()})
+    fact = None
+    lookup = None
+    for rt, rid in runs:
+        upto = (F.struct("run_time", "run_id") <= F.struct(F.lit(rt), F.lit(rid)))
+        c1, c2 = t.run_cust1.where(upto), t.run_cust2.where(upto)
+        lookup = wh.extend_lookup(None, c1, c2)
+        state = wh.warehouse_state(c1, c2, t.run_products.where(upto),
+                                   t.run_transactions.where(upto))
+        src = marts.build_marts(spark, state, "2026-01-02")["fct_order"]
+        fact = marts.fct_order_incremental(fact, src).checkpoint(eager=True)
+    want = {r.transaction_id: r.segment_id for r in fact.collect()}
+    assert got == want
