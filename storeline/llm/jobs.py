@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm import byte_pairs, language, line_dedup
+from storeline.llm import byte_pairs, html_text, language, line_dedup, quality, simhash, toxicity
 from storeline.sources.tables import read_table
 
 
@@ -27,3 +27,24 @@ def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and digests of every document's tokens and their decoding."""
     ranks = byte_pairs.read_ranks(byte_pairs.default_ranks_path())
     return byte_pairs.token_digests(read_table(spark, root, "documents"), ranks)
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(read_table(spark, root, "documents"), shingle=4, most=4)
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, with a fold kept out of learning."""
+    return toxicity.score_held_out(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, with a fold kept out of learning."""
+    return quality.score_held_out(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    return html_text.extract_main_text(pages).drop("html")
