@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm import byte_pairs, html_text, language, line_dedup, quality, simhash, toxicity
+from storeline.llm import byte_pairs, decontamination, html_text, language, language_model, line_dedup, quality, simhash, toxicity
 from storeline.sources.tables import read_table
 
 
@@ -48,3 +48,15 @@ def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     pages = read_table(spark, root, "pages").select("page_id", "url", "html")
     return html_text.extract_main_text(pages).drop("html")
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item."""
+    found = decontamination.find_overlaps(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.groupBy("doc_id", "item_id").agg(
+        F.max("overlap").alias("overlap"), F.max("item_words").alias("item_words"))
+
+
+def score_language_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of every document under an n-gram model of the others."""
+    return language_model.score_held_out(read_table(spark, root, "documents"))
