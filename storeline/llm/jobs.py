@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm import byte_pairs, decontamination, html_text, language, language_model, line_dedup, quality, simhash, toxicity
+from storeline.llm import byte_pairs, decontamination, html_text, language, language_model, line_dedup, neighbours, quality, simhash, toxicity
 from storeline.sources.tables import read_table
 
 
@@ -60,3 +60,9 @@ def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def score_language_model(spark: SparkSession, root: str) -> DataFrame:
     """Probability of every document under an n-gram model of the others."""
     return language_model.score_held_out(read_table(spark, root, "documents"))
+
+
+def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.coalesce(F.col("vec_id") % 50 == 0, F.lit(False)))
