@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeline.llm.rows import join_spread
 from storeline.session import checkpoint_root
 
 
@@ -42,13 +43,13 @@ def _hang(links: DataFrame, larger: bool) -> DataFrame:
     if larger:
         links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = links.groupBy("a").agg(F.min("b").alias("least")).select(
-        F.col("a").alias("node"), F.least("a", "least").alias("least"))
-    joined = links.join(least.repartition("node"), F.col("a") == F.col("node"))
+        "a", F.least("a", "least").alias("least"))
+    joined = join_spread(links, least, "a")
     if larger:
         out = joined.where("b > a or b = least").select(
             F.when(F.col("b") > F.col("a"), F.col("b")).otherwise(F.col("a")).alias("a"),
             F.col("least").alias("b"))
     else:
-        own = least.select(F.col("node").alias("a"), F.col("least").alias("b"))
+        own = least.select("a", F.col("least").alias("b"))
         out = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(own)
     return out.where("a != b").distinct()

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.llm.rows import add_columns, raw_texts, slices
+from storeline.llm.rows import add_columns, join_spread, raw_texts, slices
 from storeline.session import checkpoint_root
 
 SPACE = b" \t\n\x0b\x0c\r"
@@ -77,7 +77,7 @@ def drop_shared_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     found = docs.select("id", "text_hash", "text").mapInArrow(suspects, "id long, text_hash long, line int, key binary")
     shared = (found.groupBy("key").agg(F.countDistinct("id").alias("docs"), F.max("id").alias("keeper"))
               .where(F.col("docs") >= min_docs).select("key", "keeper"))
-    dropped = (found.join(shared, "key").where(~F.col("id").eqNullSafe(F.col("keeper")))
+    dropped = (join_spread(found, shared, "key").where(~F.col("id").eqNullSafe(F.col("keeper")))
                .groupBy("id", "text_hash").agg(F.collect_set("line").alias("dropped")))
 
     joined = docs.alias("a").join(

@@ -80,3 +80,12 @@ def codepoints(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All code points of the strings in one array, and each string's length."""
     flat = np.frombuffer("".join(strings).encode("utf-32-le", "surrogatepass"), np.uint32)
     return flat, np.array([len(s) for s in strings], np.int64)
+
+
+def join_spread(left: DataFrame, right: DataFrame, key: str, spread: int = 32) -> DataFrame:
+    """Inner join on ``key``, which may be the same in a third of all rows of
+    ``left``: each row of the small ``right`` is sent to ``spread`` places, and
+    the rows of ``left`` are dealt over them by a hash of all their columns."""
+    dealt = left.withColumn("_place", F.pmod(F.xxhash64(*left.columns), F.lit(spread)))
+    sent = right.withColumn("_place", F.explode(F.array(*[F.lit(i).cast("long") for i in range(spread)])))
+    return dealt.join(sent, [key, "_place"]).drop("_place")

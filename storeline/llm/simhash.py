@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash fingerprints and vantage-point trees.
 
 Fingerprints that differ in at most ``most`` of 64 bits agree closely in at
-least one of three blocks of bits. Each block has a vantage-point tree: a node
+least one of four blocks of bits. Each block has a vantage-point tree: a node
 parts fingerprints by their Hamming distance to a chosen one, and a search
 follows a branch only where the triangle inequality allows a match. The
 leaves are the shards that Spark distributes; a fingerprint lives in one shard
@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.llm.components import connected_components
-from storeline.llm.rows import add_columns, ranges, raw_texts
+from storeline.llm.rows import add_columns, join_spread, ranges, raw_texts
 from storeline.session import checkpoint_root
 
-BLOCKS = ((0, 24), (24, 48), (48, 64))  # bits of each tree
+BLOCKS = ((0, 22), (22, 36), (36, 50), (50, 64))  # bits of each tree
 SAMPLE = 1 << 17  # fingerprints that shape the trees
 SHARD = 2_000  # fingerprints that a shard is meant to hold
-CELL = 4_000  # fingerprints of a shard that one group compares with as many
+CELL = 20_000  # fingerprints of a shard that one group compares with as many
 PAIRS = 1 << 22  # distances computed at once
 
 
@@ -227,9 +227,11 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
                             "text", shingle).drop("text").checkpoint()
     prints = docs.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
     members = connected_components(near_links(prints.select("fingerprint"), most))
-    roots = (prints.join(members, prints.fingerprint == members.node, "left")
-             .withColumn("root", F.coalesce("root", "fingerprint")).drop("node").checkpoint())
-    names = roots.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = roots.join(names.repartition("root"), "root").select("fingerprint", "component_id")
-    return docs.join(named.repartition("fingerprint"), "fingerprint").select(
+    rooted = prints.join(members, prints.fingerprint == members.node, "left").select(
+        "fingerprint", "least", "root").checkpoint()
+    linked = rooted.where("root is not null")
+    names = linked.groupBy("root").agg(F.min("least").alias("component_id"))
+    named = (join_spread(linked, names, "root").select("fingerprint", "component_id").unionByName(
+        rooted.where("root is null").select("fingerprint", F.col("least").alias("component_id"))))
+    return docs.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
