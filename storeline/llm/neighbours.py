@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeline.llm.rows import slices
 from storeline.session import checkpoint_root
 
 DEGREE = 20  # neighbours kept for each vector
-GROUP = 300  # vectors that start together
+GROUP = 1_500  # vectors that start together
 CROWD = 60  # vectors brought together in one comparison, about
 PIVOTS = 2_048
-STARTS = 3
+STARTS = 8
 FOUND = "array<struct<near:float,id:long>>"
 
 
@@ -30,12 +31,21 @@ def encode(vectors: np.ndarray) -> np.ndarray:
     return np.rint(vectors / np.where(most > 0, most, 1) * 127).astype(np.int8)
 
 
+def lengths_of(codes: np.ndarray) -> np.ndarray:
+    return np.sqrt((codes * codes).sum(axis=1))
+
+
 def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Cosines of all rows of two code matrices (any leading axes). The sums
-    are whole numbers, so a pair has the same value wherever it is computed."""
+    """Cosines of each row of ``a`` with each of ``b``. The sums are whole
+    numbers, so a pair has the same value wherever it is computed."""
+    a, b = a.astype(np.float64), b.astype(np.float64)
+    return (a @ b.T / (lengths_of(a)[:, None] * lengths_of(b)[None] + 1e-300)).astype(np.float32)
+
+
+def row_cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cosines of the rows of ``a`` with those of ``b`` beside them."""
     a, b = a.astype(np.float64), b.astype(np.float64)
-    size = lambda x: np.sqrt((x * x).sum(axis=-1))
-    return (a @ np.swapaxes(b, -1, -2) / (size(a)[..., :, None] * size(b)[..., None, :] + 1e-300)).astype(np.float32)
+    return ((a * b).sum(axis=1) / (lengths_of(a) * lengths_of(b) + 1e-300)).astype(np.float32)
 
 
 def codes_of(column: pa.Array) -> np.ndarray:
@@ -127,7 +137,7 @@ def settle(pivots):
     return run
 
 
-def neighbour_graph(nodes: DataFrame, total: int, rounds: int = 4) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, total: int, rounds: int = 3) -> DataFrame:
     """``node`` and its nearest ``found`` among all ``nodes`` (``id``, ``code``)."""
     spark = nodes.sparkSession
     count = min(PIVOTS, max(1, total // GROUP))
@@ -149,7 +159,7 @@ def neighbour_graph(nodes: DataFrame, total: int, rounds: int = 4) -> DataFrame:
     return graph
 
 
-def walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int, step: int = 24) -> DataFrame:
+def walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int, step: int = 50) -> DataFrame:
     """The ``beam`` nearest nodes that a greedy search from each of the
     ``queries`` (``id``, ``code``) reaches: ``query`` and ``found``.
 
@@ -163,11 +173,11 @@ def walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int, step
                      F.array("query").alias("open")).checkpoint())
 
     def measure(batches):
-        for batch in batches:
+        for batch in slices(batches):
             lists = batch.column("members")
             (ids, codes), sizes = lists.flatten().flatten(), lists.value_lengths().to_numpy()
             own = np.repeat(codes_of(batch.column("own")), sizes, axis=0)
-            near = cosines(own[:, None], codes_of(codes)[:, None])[:, 0, 0] if len(ids) else np.zeros(0, np.float32)
+            near = row_cosines(own, codes_of(codes)) if len(ids) else np.zeros(0, np.float32)
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column("query"), pa.ListArray.from_arrays(
                 pa.array(offsets), pa.StructArray.from_arrays([pa.array(near), ids], names=["near", "id"]))],
@@ -196,7 +206,7 @@ def smallest_rows(df: DataFrame, by: list[str], order: str, most: int) -> DataFr
 
 
 def nearest_neighbours(df: DataFrame, is_query: Column, vec_id: str = "vec_id", vector: str = "embedding",
-                       most: int = 5, beam: int = 100) -> DataFrame:
+                       most: int = 5, beam: int = 150) -> DataFrame:
     """The ``most`` nearest other rows of each query row: ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``, the cosine in double precision.
 
