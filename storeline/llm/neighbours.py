@@ -130,8 +130,9 @@ def settle(pivots):
     def run(batches):
         for batch in batches:
             codes = codes_of(batch.column("code"))
-            held = np.frombuffer(b"".join(pivots.value), np.int8).reshape(len(pivots.value), -1)
-            own = cosines(codes, held).argmax(axis=1) if len(held) and len(codes) else np.zeros(len(codes), int)
+            own = np.zeros(len(codes), np.int64)  # few vectors, and none of them picked: one group
+            if pivots.value and len(codes):
+                own = cosines(codes, np.stack([np.frombuffer(c, np.int8) for c in pivots.value])).argmax(axis=1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own)], names=["id", "code", "pivot"])
 
     return run
