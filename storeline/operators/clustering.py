@@ -81,19 +81,26 @@ def kmeans(df: DataFrame, cols: list[str], k: int, seed: int = 42, max_passes: i
     # usually only confirm the assignment.
     model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=500, tol=0.0).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
+    if len(centers) < k:  # the start may find fewer centres than there are distinct vectors
+        known = {tuple(c) for c in centers}
+        others = [list(map(float, r)) for r in df.select(*cols).distinct().orderBy(*cols).limit(2 * k).collect()]
+        centers += [r for r in others if tuple(r) not in known][:k - len(centers)]
     for _ in range(max_passes):
         assigned = assign(df, cols, centers, out)
         means = _means(assigned, cols, k, out)
         if len(means) < k:
-            far = (assigned.orderBy(F.col("sq_dist").desc()).select(*cols)
-                   .limit(4 * k).collect())
+            far = (assigned.select(*cols, "sq_dist").distinct()
+                   .orderBy(F.col("sq_dist").desc(), *cols).select(*cols).limit(4 * k).collect())
             used = {tuple(v) for v in means.values()}
             spare = [list(r) for r in far if tuple(r) not in used]
             for j in range(k):
                 if j not in means and spare:
                     means[j] = spare.pop(0)
-        new = [means.get(j, centers[j]) for j in range(k)]
-        if new == centers:
+        new = [means[j] if j in means else centers[j] for j in range(k)]
+        # Sums that were merged in another order differ in their last digits.
+        settled = all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
+                      for x, y in zip(new, centers) for a, b in zip(x, y))
+        if settled:
             break
         centers = new
     return assign(df, cols, centers, out), centers

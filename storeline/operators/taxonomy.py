@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from storeline.functions.columns import clean_label
 from storeline.functions.text import ratio
-
-MAX_DEPTH = 32
+from storeline.session import checkpoint_root
 
 # Data sources in the order they are consulted when naming a category's source.
 SOURCE_ORDER = ("Product", "Commerce", "Transaction")
@@ -28,19 +27,23 @@ def flatten_tree(tree: DataFrame) -> DataFrame:
     """
     pos = tree.withColumn("pos", F.row_number().over(
         Window.partitionBy("parent_id").orderBy("sibling_order", "node_id")).cast("string"))
-    pos = pos.cache()
+    checkpoint_root(tree.sparkSession)
+    pos = pos.checkpoint()
     level = (pos.where(F.col("parent_id").isNull())
              .select("node_id", F.col("pos").alias("cat_id"), F.lit("-").alias("parent_cat"),
                      F.lit(1).alias("level"), "cat_name", F.col("cat_name").alias("path")))
-    out = level
-    for depth in range(2, MAX_DEPTH + 1):
+    out, depth, nodes = level, 1, pos.count()
+    while True:
+        depth += 1
+        if depth > nodes + 1:
+            raise ValueError("the category tree has a cycle")
         parents = level.select(F.col("node_id").alias("parent_id"), F.col("cat_id").alias("p_id"),
                                F.col("path").alias("p_path"))
         level = (pos.join(F.broadcast(parents), "parent_id")
                  .select("node_id", F.concat_ws("-", "p_id", "pos").alias("cat_id"),
                          F.col("p_id").alias("parent_cat"), F.lit(depth).alias("level"),
                          "cat_name", F.concat_ws(" > ", "p_path", "cat_name").alias("path")))
-        level = level.cache()
+        level = level.checkpoint()  # a plan must not grow with the tree's depth
         if level.isEmpty():
             break
         out = out.unionByName(level)

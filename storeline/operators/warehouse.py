@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from storeline.functions.columns import cust_type, parse_date_text
 from storeline.operators.ids import assign_dense_ids
 from storeline.operators.lines import distinct_lines
-from storeline.sources.tables import POSITION
+from storeline.sources.tables import POSITION, read_if_written
 
 CUST1_COLUMNS = ["unique_id", "segment_id", "age", "gender", "city_category",
                  "stay_in_current_city_years", "marital_status", "visit_prob", "run_id"]
@@ -229,9 +229,8 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> str
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed version of a published warehouse, if any."""
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/_commits")
-    except Exception:
+    commits = read_if_written(spark, COMMIT_SCHEMA, f"{root}/_commits")
+    if commits is None:
         return None
     row = commits.agg(F.max_by("version", "committed_at")).first()
     return row[0] if row else None

@@ -179,7 +179,7 @@ def synthesize_products(spark: SparkSession, root: str, per_category: int = 5, s
         rows = synthesis.draw_numeric(rows, d, s, ["category_path"], col, seed,
                                       ["category_path", "idx"])
     keys = ["category_path", "idx"]
-    lead = F.greatest(synthesis.normal(seed, "lead", 7.0, 2.0, *keys).cast("int"), F.lit(1))
+    lead = F.greatest(F.round(synthesis.normal(seed, "lead", 7.0, 2.0, *keys)).cast("int"), F.lit(1))
     order = F.greatest(synthesis.normal(seed, "order_cost", 20.0, 5.0, *keys), F.lit(1.0))
     hold = F.greatest(synthesis.normal(seed, "holding", 0.10, 0.02, *keys), F.lit(0.01))
     rows = rows.select(

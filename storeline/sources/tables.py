@@ -6,6 +6,7 @@ fails loudly instead of silently changing a join key's type.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,6 +65,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def read_if_written(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
+    """The Parquet files at ``path``, or None if nothing was ever written there.
+    Any other failure to read is an error, not an empty table."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 POSITION = "_pos"
 
 
