@@ -126,14 +126,17 @@ def compare_together(groups: DataFrame, most: int) -> DataFrame:
 
 
 def settle(pivots):
-    """A function that adds each vector's nearest pivot to Arrow batches."""
+    """A function that turns the vectors of Arrow batches into one row for each
+    start, with the number of the nearest of that start's pivots."""
     def run(batches):
         for batch in batches:
             codes = codes_of(batch.column("code"))
-            own = np.zeros(len(codes), np.int64)  # few vectors, and none of them picked: one group
-            if pivots.value and len(codes):
-                own = cosines(codes, np.stack([np.frombuffer(c, np.int8) for c in pivots.value])).argmax(axis=1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own)], names=["id", "code", "pivot"])
+            for start, chosen in enumerate(pivots.value):
+                own = np.zeros(len(codes), np.int64)  # few vectors, and none of them picked: one group
+                if chosen and len(codes):
+                    own = cosines(codes, np.stack([np.frombuffer(c, np.int8) for c in chosen])).argmax(axis=1)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(start * PIVOTS + own)],
+                                                 names=["id", "code", "pivot"])
 
     return run
 
@@ -144,28 +147,28 @@ def neighbour_graph(nodes: DataFrame, total: int, rounds: int = 3) -> DataFrame:
     count = min(PIVOTS, max(1, total // GROUP))
     parts = max(1, total // (count * GROUP))  # more vectors than pivots can part are dealt by their ids
     member = F.struct("id", "code")
-    first = None
-    for start in range(STARTS):  # groups that overlap, so that every vector can be reached
-        mark = F.pmod(F.xxhash64(F.lit(start), "id"), F.lit(1 << 40)) / (1 << 40)
-        picked = nodes.where(mark < 3.0 * count / max(total, 1)).select(mark.alias("mark"), "code").collect()
-        pivots = spark.sparkContext.broadcast([bytes(r.code) for r in sorted(picked)[:count]])
-        groups = (nodes.select("id", "code").mapInArrow(settle(pivots), "id long, code binary, pivot long")
-                  .groupBy("pivot", F.pmod(F.xxhash64("id"), F.lit(parts))).agg(F.collect_list(member).alias("members")))
-        found = compare_together(groups, DEGREE)
-        first = found if first is None else first.unionByName(found)
-    graph = keep_best(first, "node", DEGREE).checkpoint()
+    marks = F.array(*[F.pmod(F.xxhash64(F.lit(start), "id"), F.lit(1 << 40)) / (1 << 40) for start in range(STARTS)])
+    few = 3.0 * count / max(total, 1)
+    picked = sorted(nodes.where(F.array_min(marks) < few).select("code", F.posexplode(marks).alias("start", "mark"))
+                    .where(F.col("mark") < few).select("start", "mark", "code").collect())
+    # Groups of several starts overlap, so that every vector can be reached.
+    pivots = spark.sparkContext.broadcast([[bytes(r.code) for r in picked if r.start == start][:count]
+                                           for start in range(STARTS)])
+    groups = (nodes.select("id", "code").mapInArrow(settle(pivots), "id long, code binary, pivot long")
+              .groupBy("pivot", F.pmod(F.xxhash64("id"), F.lit(parts))).agg(F.collect_list(member).alias("members")))
+    graph = keep_best(compare_together(groups, DEGREE), "node", DEGREE).checkpoint()
     for _ in range(rounds):
         better = compare_together(gather(graph, nodes), 10).unionByName(graph)
         graph = keep_best(better, "node", DEGREE).checkpoint()
     return graph
 
 
-def walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int, step: int = 50) -> DataFrame:
+def walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int) -> DataFrame:
     """The ``beam`` nearest nodes that a greedy search from each of the
     ``queries`` (``id``, ``code``) reaches: ``query`` and ``found``.
 
-    Each hop opens the ``step`` nearest nodes that are not yet open and adds
-    their neighbours, until the nearest ``beam`` are all open.
+    Each hop opens all nodes among the nearest ``beam`` that are not yet open
+    and adds their neighbours, until none is left to open.
     """
     around = gather(graph, nodes).select("node", "members").checkpoint()
     state = (queries.select(F.col("id").alias("query"), F.col("code").alias("own"))
@@ -185,7 +188,7 @@ def walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int, step
                 names=["query", "found"])
 
     while True:
-        next_ = F.slice(F.array_except("found.id", "open"), 1, step)
+        next_ = F.array_except("found.id", "open")
         ahead = state.select("query", "own", F.explode(next_).alias("node"))
         if ahead.isEmpty():
             return state.select("query", "found")
