@@ -100,25 +100,35 @@ class Lexicon:
         return weight - self.usual * words
 
 
-def learn_lexicon(labelled: DataFrame, per_class: int = 8_000, least_contexts: int = 4,
-                  least_odds: float = 1.5, certainty: float = 3.0) -> Lexicon:
+def draw_labelled(documents: DataFrame, labels: DataFrame, per_class: int = 8_000) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of at most ``per_class`` labelled
+    documents of each class, those whose ids have the least hashes.
+
+    Their ids are few, so they are sent to the documents and no text moves.
+    Where an id has several rows, its least text counts.
+    """
+    place = F.xxhash64(F.lit("lexicon"), "doc_id")
+    toxic, clean = (labels.where(F.col("toxic") == kind).select("doc_id", "toxic").orderBy(place, "doc_id").limit(per_class)
+                    for kind in (1, 0))
+    return (documents.select("doc_id", "text").join(F.broadcast(toxic.unionByName(clean)), "doc_id")
+            .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
+
+
+def learn_lexicon(labelled: DataFrame, least_contexts: int = 4, least_odds: float = 1.5,
+                  certainty: float = 3.0) -> Lexicon:
     """A lexicon from rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1).
 
-    At most about ``per_class`` documents of each class are read, chosen by a
-    hash of their ids. A word counts once for each pair of neighbours that it
-    has, so copies of a document have one vote. It enters with its log-odds
-    between the classes when those are at least ``least_odds`` and
-    ``certainty`` standard errors above zero. A two-word phrase around it that
-    harmless texts hold and toxic ones do not becomes an exception.
+    A word counts once for each pair of neighbours that it has, so copies of a
+    document have one vote. It enters with its log-odds between the classes
+    when those are at least ``least_odds`` and ``certainty`` standard errors
+    above zero. A two-word phrase around it that harmless texts hold and toxic
+    ones do not becomes an exception.
     """
     spark = labelled.sparkSession
     checkpoint_root(spark)
-    counts = dict(labelled.groupBy("toxic").count().collect())
-    if not (counts.get(0) and counts.get(1)):
+    sample = labelled.select("doc_id", "toxic", "text").checkpoint()
+    if sample.select("toxic").distinct().count() < 2:
         return Lexicon({})
-    place = F.pmod(F.xxhash64(F.lit("lexicon"), "doc_id"), F.lit(1 << 40)) / (1 << 40)
-    share = F.when(F.col("toxic") == 1, min(1.0, per_class / counts[1])).otherwise(min(1.0, per_class / counts[0]))
-    sample = labelled.where(place < share).select("doc_id", "toxic", "text")
     plain = spark.sparkContext.broadcast(Lexicon({}))
 
     def triples(batch):
@@ -188,6 +198,6 @@ def score_held_out(documents: DataFrame, labels: DataFrame, threshold: float = 0
     held_out = in_fold("doc_id", 3, 1)
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     docs = documents.select("doc_id", "text")
-    lexicon = learn_lexicon(docs.join(known, "doc_id"))
+    lexicon = learn_lexicon(draw_labelled(docs, known))
     return score_toxicity(docs.withColumn("held_out", held_out), lexicon).select(
         "doc_id", "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

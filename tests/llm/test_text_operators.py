@@ -137,6 +137,18 @@ def test_toxic_words_are_learnt_and_found_in_disguise(spark):
     assert toxicity.learn_lexicon(spark.createDataFrame([], "doc_id long, text string, toxic int")).weights == {}
 
 
+def test_toxicity_learns_from_a_bounded_draw_of_labelled_texts(spark):
+    """Made-up labels, an id with two texts and one without a document."""
+    docs = spark.createDataFrame([(i, f"text {i}", 1) for i in range(40)] + [(0, "older", 1), (None, None, 1)],
+                                 "doc_id long, text string, toxic int")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(41)] + [(None, 1)], "doc_id long, toxic int")
+    every = toxicity.draw_labelled(docs, labels).collect()
+    assert sorted(r.doc_id for r in every) == list(range(40))
+    assert {r.text for r in every if r.doc_id == 0} == {"older"}
+    few = toxicity.draw_labelled(docs, labels, per_class=6).collect()
+    assert sum(r.toxic for r in few) <= 6 and len(few) <= 12 and {r.doc_id for r in few} < set(range(40))
+
+
 def test_quality_of_held_out_texts(spark):
     """Made-up labels: shouted lists are of low quality."""
     rows = [(i, prose(i, 40).upper().replace(" ", "!! ") if i % 4 == 0 else prose(i, 40).capitalize() + ".") for i in range(200)]
