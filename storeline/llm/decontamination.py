@@ -23,18 +23,18 @@ def words_of(text: str | Column) -> Column:
     return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
 
 
-def seeds(df: DataFrame, stride: int) -> DataFrame:
+def seeds(df: DataFrame) -> DataFrame:
     """``df`` (with ``words``) exploded to ``seed`` and ``place`` for both
-    masks at each ``stride``-th window. A text shorter than a window has one
-    seed of what is there."""
+    masks at every window. A text shorter than a window has one seed of what is
+    there."""
     kept = [c for c in df.columns if c != "words"]
-    starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - SPAN, F.lit(0)), F.lit(stride))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - SPAN, F.lit(0)))
     windows = (df.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
                .select(*kept, F.posexplode(F.transform(starts, lambda i: F.slice("hashes", i + 1, SPAN)))
-                       .alias("nth", "window")))
+                       .alias("place", "window")))
     under = [F.xxhash64(F.lit(n), *[F.get("window", F.lit(i)) for i, c in enumerate(mask) if c == "1"])
              for n, mask in enumerate(MASKS)]
-    return windows.select(*kept, (F.col("nth") * stride).alias("place"), F.explode(F.array(*under)).alias("seed"))
+    return windows.select(*kept, "place", F.explode(F.array(*under)).alias("seed"))
 
 
 def longest_overlap(words: str, item: str, offset: str) -> Column:
@@ -53,7 +53,7 @@ def longest_overlap(words: str, item: str, offset: str) -> Column:
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   item_id: str = "item_id", item_text: str = "text", least: int = 12,
-                  share: float = 0.6, stride: int = 3) -> DataFrame:
+                  share: float = 0.6) -> DataFrame:
     """One row per document and benchmark item that share a passage: ``doc_id``,
     ``text_hash``, ``item_id``, ``overlap`` (equal words less changed ones) and
     ``item_words``.
@@ -65,10 +65,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     items = (benchmark.select(F.col(item_id).alias("item_id"), words_of(item_text).alias("words"))
              .where(F.size("words") >= SPAN).distinct())
     own = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    marks = seeds(items, 1).withColumnRenamed("place", "item_place")
+    marks = seeds(items).withColumnRenamed("place", "item_place")
     small = marks.count() <= MOST_BROADCAST
     sized = F.broadcast if small else (lambda side: side)
-    hits = (seeds(own.withColumn("words", words_of("text")).drop("text"), stride).join(sized(marks), "seed")
+    hits = (seeds(own.withColumn("words", words_of("text")).drop("text")).join(sized(marks), "seed")
             .select("doc_id", "text_hash", "item_id", (F.col("place") - F.col("item_place")).alias("offset"))
             .distinct())
     hits = hits.alias("h").join(own.alias("d"), F.col("h.doc_id").eqNullSafe(F.col("d.doc_id"))

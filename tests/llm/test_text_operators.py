@@ -128,6 +128,19 @@ def test_passages_are_found_despite_changed_words(spark):
         lambda d: decontamination.find_overlaps(d, bench)).count() == 0
 
 
+def test_passages_are_found_wherever_they_begin(spark):
+    """Made-up passages: one with every sixth word changed, one of nine words."""
+    item, short = prose(70, 30).split(), prose(71, 9)
+    rows = []
+    for shift in range(6):
+        changed = ["other" if i % 6 == shift else w for i, w in enumerate(item)]
+        before = ["before"] * shift
+        rows += [(shift, " ".join(["before"] * 6 + changed)), (10 + shift, " ".join([*before, short, "after"]))]
+    found = decontamination.find_overlaps(spark.createDataFrame(rows, "doc_id long, text string"),
+                                          spark.createDataFrame([(1, " ".join(item)), (2, short)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 1) for i in range(6)} | {(10 + i, 2) for i in range(6)}
+
+
 def test_toxic_words_are_learnt_and_found_in_disguise(spark):
     """Made-up labels: documents with the invented insult are toxic."""
     rows = [(i, f"{prose(i, 20)} {'blork' if i % 3 == 0 else 'tado'} {prose(i + 999, 20)}", int(i % 3 == 0)) for i in range(240)]
