@@ -3,14 +3,16 @@
 The pages of a host are merged into one tree whose nodes are paths of elements
 with their classes. A branch that looks and reads the same on most pages is a
 template: the entropy of what stands in it, over the host's pages, is low. Such
-branches are removed from every page, along with those whose element or class
-says that they are navigation, adverts, forms, comments and the like.
+branches are removed from every page. A branch whose element or class says that
+it is navigation, an advert, a form, comments and the like must also hold most
+of the text to stay, as a page's layout often bears such names too.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -38,7 +40,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
 SCOPES = frozenset("ul ol dl table tbody thead tfoot article section div body select".split())
-# Elements, roles and words in classes and ids that mark what is not main text.
+# Elements, roles and words in classes and ids that often mark what is not main text.
 ASIDE_TAGS = frozenset("nav footer aside form head button select menu dialog object".split())
 ASIDE_ROLES = frozenset("navigation banner complementary contentinfo search dialog alertdialog form menu".split())
 ASIDE_WORDS = re.compile(
@@ -48,12 +50,15 @@ ASIDE_WORDS = re.compile(
     r"login|search|widget\w*|toolbar|pagination|pager|copyright|skip)(?:$|[\s_-])", re.I)
 ATTRIBUTE = re.compile(r"([a-zA-Z-]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 MAIN_TAGS = frozenset(("article", "main"))
+NODE = {"host": pa.string(), "page": pa.int64(), "branch": pa.string(), "content": pa.int64(), "looks": pa.int64(),
+        "chars": pa.int64(), "whole": pa.int64()}
+MARK = "!"  # begins a presentation in a path that is marked so
 
 
 @lru_cache(maxsize=4096)
 def look_of(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's presentation (its tag with class and id, digits aside) and
-    whether it marks what is not main text."""
+    whether it looks like something other than main text."""
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
     words = f"{found.get('class', '')} {found.get('id', '')}".strip()
     hidden = "hidden" in found or found.get("aria-hidden") == "true" \
@@ -63,18 +68,17 @@ def look_of(tag: str, attributes: str) -> tuple[str, bool]:
     return tag + "".join(f".{w}" for w in re.sub(r"\d+", "0", words).split()), aside
 
 
-def blocks(page: str) -> list[tuple[str, bool, bool, str]]:
-    """The page's blocks of text in order: path of presentations, whether a
-    part of the path marks it as no main text, whether it is within an article
-    or main element, and the text with one space for white space."""
-    out: list[tuple[str, bool, bool, str]] = []
-    stack = [("", "", False, False)]  # tag, path, aside, in the article
+def blocks(page: str) -> list[tuple[str, str]]:
+    """The page's blocks of text in order: path of presentations, and the text
+    with one space for white space."""
+    out: list[tuple[str, str]] = []
+    stack = [("", "", False)]  # tag, path, in the article
     run: list[str] = []
 
     def close_block() -> None:
         if run:
             if text := " ".join("".join(run).split()):
-                out.append((*stack[-1][1:], text))
+                out.append((stack[-1][1], text))
             run.clear()
 
     end = 0
@@ -108,25 +112,21 @@ def blocks(page: str) -> list[tuple[str, bool, bool, str]]:
                     while depth > 1 and stack[depth - 1][0] in ended:
                         depth -= 1
                     del stack[depth:]
-            _, path, aside, inside = stack[-1]
+            _, path, inside = stack[-1]
             look, marked = look_of(tag, m[4])
             if tag == "header" and not inside:  # an article's own header holds its title
                 marked = True
             if len(stack) <= MOST_DEPTH:
-                path = f"{path}/{look}"
-            stack.append((tag, path, aside or marked, inside or tag in MAIN_TAGS))
+                path = f"{path}/{MARK * marked}{look}"
+            stack.append((tag, path, inside or tag in MAIN_TAGS))
     if end < len(page):
         run.append(html.unescape(page[end:]))
     close_block()
     return out
 
 
-def main_blocks(page: str) -> list[tuple[str, str]]:
-    """Path and text of the blocks that may be main text: those of the article
-    if the page marks one."""
-    found = [b for b in blocks(page) if not b[1]]
-    inside = [b for b in found if b[2]]
-    return [(path, text) for path, _, _, text in inside or found]
+def digest(parts: Iterable[str]) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(parts)) >> 1
 
 
 def branches(path: str) -> list[str]:
@@ -136,40 +136,50 @@ def branches(path: str) -> list[str]:
 
 
 def template_branches(pages: DataFrame, host: Column, page: str = "html", least: float = 0.2,
-                      weight: float = 10.0) -> DataFrame:
+                      weight: float = 2.0, most: float = 0.5) -> DataFrame:
     """For each ``host`` the ``templates``: branches of low importance.
 
     A branch's importance is the entropy over the host's pages of its content
     and of its presentation (the elements in it), the larger of the two, as a
     share of the most that so many pages could have. A host with few pages says
     little, so that importance counts as much as it has pages, and ``weight``
-    pages of full importance are added.
+    pages of full importance are added. Below ``least`` a branch is a template.
+    One marked as something other than main text is weighed by its share of the
+    text on its pages, and must reach ``most``.
     """
     def style_nodes(batches):
         for batch in slices(batches):
             rows = []
             for name, text in zip(batch.column("host").to_pylist(), texts(batch.column("page"))):
                 held: dict[str, tuple[list, list]] = {}
-                for path, block in main_blocks(text):
+                found = blocks(text)
+                for path, block in found:
                     for branch in branches(path):
                         content, looks = held.setdefault(branch, ([], []))
                         content.append(block)
                         looks.append(path)
-                rows += [(name, branch, kind, xxhash.xxh3_64_intdigest("\n".join(parts)) >> 1)
-                         for branch, both in held.items() for kind, parts in enumerate(both)]
-            names, paths, kinds, hashes = zip(*rows) if rows else ((),) * 4
-            yield pa.RecordBatch.from_arrays([
-                pa.array(names, pa.string()), pa.array(paths, pa.string()), pa.array(kinds, pa.int32()),
-                pa.array(hashes, pa.int64())], names=["host", "branch", "kind", "hash"])
+                whole = sum(len(block) for _, block in found)
+                key = digest(part for both in found for part in both)
+                rows += [(name, key, branch, digest(content), digest(looks), sum(map(len, content)), whole)
+                         for branch, (content, looks) in held.items()]
+            columns = zip(*rows) if rows else ((),) * len(NODE)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, NODE.values())], names=list(NODE))
 
     nodes = (pages.select(host.alias("host"), F.col(page).alias("page"))
-             .mapInArrow(style_nodes, "host string, branch string, kind int, hash long"))
-    shares = nodes.groupBy("host", "branch", "kind", "hash").agg(F.count("*").alias("n"))
+             .mapInArrow(style_nodes, "host string, page long, branch string, content long, looks long, "
+                                      "chars long, whole long"))
+    kinds = F.posexplode(F.array("content", "looks")).alias("kind", "hash")
+    shares = nodes.select("host", "branch", "chars", "whole", kinds).groupBy("host", "branch", "kind", "hash").agg(
+        F.count("*").alias("n"), F.sum("chars").alias("chars"), F.sum("whole").alias("whole"))
     entropy = shares.groupBy("host", "branch", "kind").agg(
-        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("spent"))
+        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("spent"),
+        (F.sum("chars") / F.sum("whole")).alias("share"))
     importance = F.when(F.col("pages") > 1, 1 - F.col("spent") / (F.col("pages") * F.log("pages"))).otherwise(1.0)
-    nodes = entropy.groupBy("host", "branch").agg(F.max("pages").alias("pages"), F.max(importance).alias("importance"))
-    low = nodes.where((F.col("importance") * F.col("pages") + weight) / (F.col("pages") + weight) < least)
+    nodes = entropy.groupBy("host", "branch").agg(
+        F.max("pages").alias("pages"), F.max(importance).alias("importance"), F.max("share").alias("share"))
+    worth = (F.col("importance") * F.col("pages") + weight) / (F.col("pages") + weight)
+    marked = F.col("branch").rlike(f"/{MARK}[^/]*$")
+    low = nodes.where((worth < least) | marked & (worth * F.col("share") < most))
     return low.groupBy("host").agg(F.collect_set("branch").alias("templates"))
 
 
@@ -193,7 +203,7 @@ def extract_main_text(pages: DataFrame, page: str = "html", url: str = "url", te
         out = []
         for source, removed in zip(texts(batch.column(page)), batch.column("_templates").to_pylist()):
             removed = set(removed or ())
-            out.append(" ".join(t for path, t in main_blocks(source)
+            out.append(" ".join(t for path, t in blocks(source)
                                 if not removed or removed.isdisjoint(branches(path))))
         return [out, [len(t) for t in out]]
 

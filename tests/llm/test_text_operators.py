@@ -205,6 +205,27 @@ def test_main_text_of_a_page(spark):
     assert got[90].text == got[91].text == ""
 
 
+def main_texts(spark, pages: list[str]) -> list[str]:
+    """Main text of the pages of one host."""
+    rows = [(i, "http://b.example/x", page) for i, page in enumerate(pages)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in html_text.extract_main_text(frame).orderBy("page_id").collect()]
+
+
+def test_layout_names_do_not_remove_the_main_text(spark):
+    """Made-up pages whose layout has names that also mark asides."""
+    said = [prose(i, 40) for i in range(12)]
+    aside = '<div class="sidebar">{0}</div><div class="slogan">Best prices</div>'
+    for around in ('<article class="post comments-open">{1}</article>', '<div class="content has-sidebar">{1}</div>',
+                   '<form id="page">{1}</form>'):
+        page = "<body><nav>menu {0}</nav>" + around + aside
+        assert main_texts(spark, [page.format(prose(i + 50, 3), t) for i, t in enumerate(said)]) == said
+        assert main_texts(spark, [(page + "</body>").format("tado", said[0])])[0].startswith(said[0])
+    cards = "<div>{0}</div><article>{1}</article>"
+    assert main_texts(spark, [cards.format(t, f"card {i}") for i, t in enumerate(said)]) == [
+        f"{t} card {i}" for i, t in enumerate(said)]
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(400, 16))
