@@ -168,6 +168,8 @@ def template_branches(pages: DataFrame, host: Column, page: str = "html", least:
     nodes = (pages.select(host.alias("host"), F.col(page).alias("page"))
              .mapInArrow(style_nodes, "host string, page long, branch string, content long, looks long, "
                                       "chars long, whole long"))
+    # A page that is stored many times says no more about its host than once.
+    nodes = nodes.dropDuplicates(["host", "branch", "page"])
     kinds = F.posexplode(F.array("content", "looks")).alias("kind", "hash")
     shares = nodes.select("host", "branch", "chars", "whole", kinds).groupBy("host", "branch", "kind", "hash").agg(
         F.count("*").alias("n"), F.sum("chars").alias("chars"), F.sum("whole").alias("whole"))

@@ -226,6 +226,12 @@ def test_layout_names_do_not_remove_the_main_text(spark):
         f"{t} card {i}" for i, t in enumerate(said)]
 
 
+def test_copies_of_a_page_do_not_make_its_host_a_template(spark):
+    """Made-up pages: one is stored 300 times, five others once."""
+    said = [prose(0, 20)] * 300 + [prose(i, 20) for i in range(1, 6)]
+    assert main_texts(spark, [f"<body><article><p>{t}</p></article></body>" for t in said]) == said
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(400, 16))
