@@ -126,17 +126,19 @@ def compare_together(groups: DataFrame, most: int) -> DataFrame:
 
 
 def settle(pivots):
-    """A function that turns the vectors of Arrow batches into one row for each
-    start, with the number of the nearest of that start's pivots."""
+    """A function that adds to the vectors of Arrow batches the number of the
+    nearest of each start's ``pivots``."""
     def run(batches):
         for batch in batches:
             codes = codes_of(batch.column("code"))
+            own = np.zeros((len(codes), STARTS), np.int64)  # few vectors, and none of them picked: one group
             for start, chosen in enumerate(pivots.value):
-                own = np.zeros(len(codes), np.int64)  # few vectors, and none of them picked: one group
                 if chosen and len(codes):
-                    own = cosines(codes, np.stack([np.frombuffer(c, np.int8) for c in chosen])).argmax(axis=1)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(start * PIVOTS + own)],
-                                                 names=["id", "code", "pivot"])
+                    own[:, start] = cosines(codes, np.stack([np.frombuffer(c, np.int8) for c in chosen])).argmax(axis=1)
+            own += np.arange(STARTS) * PIVOTS
+            offsets = np.arange(len(codes) + 1, dtype=np.int32) * STARTS
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(own.ravel()))],
+                                             names=["id", "code", "pivots"])
 
     return run
 
@@ -145,7 +147,6 @@ def neighbour_graph(nodes: DataFrame, total: int, rounds: int = 3) -> DataFrame:
     """``node`` and its nearest ``found`` among all ``nodes`` (``id``, ``code``)."""
     spark = nodes.sparkSession
     count = min(PIVOTS, max(1, total // GROUP))
-    parts = max(1, total // (count * GROUP))  # more vectors than pivots can part are dealt by their ids
     member = F.struct("id", "code")
     marks = F.array(*[F.pmod(F.xxhash64(F.lit(start), "id"), F.lit(1 << 40)) / (1 << 40) for start in range(STARTS)])
     few = 3.0 * count / max(total, 1)
@@ -154,8 +155,15 @@ def neighbour_graph(nodes: DataFrame, total: int, rounds: int = 3) -> DataFrame:
     # Groups of several starts overlap, so that every vector can be reached.
     pivots = spark.sparkContext.broadcast([[bytes(r.code) for r in picked if r.start == start][:count]
                                            for start in range(STARTS)])
-    groups = (nodes.select("id", "code").mapInArrow(settle(pivots), "id long, code binary, pivot long")
-              .groupBy("pivot", F.pmod(F.xxhash64("id"), F.lit(parts))).agg(F.collect_list(member).alias("members")))
+    placed = (nodes.select("id", "code").mapInArrow(settle(pivots), "id long, code binary, pivots array<long>").checkpoint()
+              .select("id", "code", F.explode("pivots").alias("pivot")))
+    # A crowd around one pivot is dealt into parts, anew in each start, so that
+    # links of one start join the parts of another.
+    crowds = placed.groupBy("pivot").count().where(F.col("count") > 2 * GROUP).select(
+        "pivot", F.ceil(F.col("count") / GROUP).alias("parts"))
+    groups = (placed.join(F.broadcast(crowds), "pivot", "left")
+              .groupBy("pivot", F.pmod(F.xxhash64("id", "pivot"), F.coalesce("parts", F.lit(1))).alias("part"))
+              .agg(F.collect_list(member).alias("members")))
     graph = keep_best(compare_together(groups, DEGREE), "node", DEGREE).checkpoint()
     for _ in range(rounds):
         better = compare_together(gather(graph, nodes), 10).unionByName(graph)

@@ -255,6 +255,18 @@ def test_neighbours_against_brute_force(spark):
     assert [i for i, _ in got[0]] == [50, 51, 52, 53, 54]
 
 
+def test_neighbours_are_found_across_the_parts_of_crowded_groups(spark, monkeypatch):
+    """Random vectors, many more than the pivots can part."""
+    monkeypatch.setattr(neighbours, "PIVOTS", 2)
+    monkeypatch.setattr(neighbours, "GROUP", 50)
+    vectors = np.random.default_rng(6).normal(size=(1_000, 8))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(frame, F.col("vec_id") % 20 == 0).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = unit @ unit.T - 3 * np.eye(len(unit))
+    assert sum(r.vec_id in np.argsort(-close[r.query_id])[:5] for r in found) >= 0.9 * 250
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, small_root):
     import corpus_pipeline
 
