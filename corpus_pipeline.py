@@ -18,8 +18,11 @@ from storeline.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language can be told; texts without a letter go."""
+    """Documents whose language can be told; texts without a letter go. Where no
+    document names its language, none can be learnt, and all with letters stay."""
     parser = language.fit_languages(docs, F.col("doc_id").isNotNull())
+    if not parser.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     named = language.identify_language(docs, parser)
     return named.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 

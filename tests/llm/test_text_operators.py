@@ -267,6 +267,14 @@ def test_neighbours_are_found_across_the_parts_of_crowded_groups(spark, monkeypa
     assert sum(r.vec_id in np.argsort(-close[r.query_id])[:5] for r in found) >= 0.9 * 250
 
 
+def test_texts_stay_where_no_document_names_its_language(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 - 34", None), (3, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, small_root):
     import corpus_pipeline
 
