@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm import byte_pairs, decontamination, html_text, language, language_model, line_dedup, neighbours, quality, simhash, toxicity
+from storeline.llm import byte_pairs, decontamination, html_text, language, language_model, line_dedup, neighbours, quality, simhash, token_shards, toxicity
+from storeline.session import scratch_path
 from storeline.sources.tables import read_table
 
 
@@ -66,3 +67,12 @@ def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one."""
     vectors = read_table(spark, root, "embeddings")
     return neighbours.nearest_neighbours(vectors, F.coalesce(F.col("vec_id") % 50 == 0, F.lit(False)))
+
+
+def write_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's tokens lie in the training files, and their
+    checksum, as read back from the files."""
+    tokenizer = token_shards.read_tokenizer(token_shards.default_tokenizer_path())
+    shards = token_shards.write_shards(read_table(spark, root, "documents"), scratch_path(spark, "tokens"), tokenizer)
+    return token_shards.read_documents(shards).select(
+        "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
