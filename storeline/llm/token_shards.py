@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 
 from storeline.llm.rows import slices, texts
 from storeline.llm.wavelet import WaveletMatrix, write_matrix
-from storeline.llm.words import WordTable, cut_words, ragged, sums
+from storeline.llm.words import ByteLevelWords, WordTable, cut_words, sums
 from storeline.session import scratch_path
 
 SHARD_TOKENS = 1 << 24
 END = 0  # the id after each document
-TEXT_BYTES = 16 << 20
+TEXT_BYTES = 8 << 20
 SHARDS = "part int, number int, path string, n_documents long, n_tokens long"
 
 
@@ -46,13 +46,8 @@ def default_tokenizer_path() -> str:
 @lru_cache(1)
 def word_tokens(tokenizer: str) -> tuple[WordTable, int]:
     """A worker's table of the tokens of words, and the size of the vocabulary."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark deals out the cores
-    from tokenizers import Tokenizer
-
-    encoder = Tokenizer.from_str(tokenizer)
-    encoder.encode_special_tokens = True  # their strings inside a text are text
-    return WordTable(lambda words: {"ids": ragged(
-        [e.ids for e in encoder.encode_batch_fast(words, add_special_tokens=False)], np.uint32)}), encoder.get_vocab_size()
+    encoder = ByteLevelWords(tokenizer)
+    return WordTable(lambda words: {"ids": encoder.encode(words)}), encoder.size
 
 
 def encode_with_end(strings: list[str], tokenizer: str, end: int = END) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +87,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, doc_id: str = "do
         part = TaskContext.get().partitionId()
         store, base = fs.FileSystem.from_uri(folder)
         store.create_dir(base, recursive=True)
-        bits = max(word_tokens(sent.value)[1] - 1, end).bit_length()
+        small = max(word_tokens(sent.value)[1] - 1, end) < 1 << 16
         held: list[tuple] = []
         number = size = 0
 
@@ -100,7 +95,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, doc_id: str = "do
             ids, has_id, counts, tokens = (np.concatenate(x) for x in zip(*held))
             name = f"{base}/{part:06}-{number:05}-{uuid.uuid4().hex}.wm"
             with store.open_output_stream(name) as out:
-                write_matrix(out, tokens, bits, {"doc_ids": ids, "has_id": has_id, "counts": counts})
+                write_matrix(out, tokens, {"doc_ids": ids, "has_id": has_id, "counts": counts})
             return pa.RecordBatch.from_arrays(
                 [pa.array([x], t) for x, t in ((part, pa.int32()), (number, pa.int32()), (os.path.basename(name), pa.string()),
                                                (len(ids), pa.int64()), (len(tokens), pa.int64()))],
@@ -108,7 +103,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, doc_id: str = "do
 
         for batch in slices(batches, TEXT_BYTES):
             tokens, counts = encode_with_end(texts(batch.column(1)), sent.value, end)
-            tokens = tokens.astype(np.uint16 if bits <= 16 else np.uint32)
+            tokens = tokens.astype(np.uint16 if small else np.uint32)
             ids = batch.column(0).fill_null(0).to_numpy()
             has_id = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
             ends = np.cumsum(counts)

@@ -1,10 +1,12 @@
 """Wavelet matrix: a sequence of small integers as compressed bit-planes that
 answer which value stands where, how often a value occurs and where it occurs.
 
-The highest bits of all values form the first plane. For each next plane the
-values are dealt by the bit before, zeros first, in their order. A file holds
-the planes in compressed blocks, with the ones before every block, so a reader
-opens only the blocks that an answer needs.
+Values are numbered by how often they occur, the most frequent first, so the
+upper planes hold few ones and compress well. The highest bits of all numbers
+form the first plane; for each next plane the numbers are dealt by the bit
+before, zeros first, in their order. A file holds the planes in compressed
+blocks, with the ones before every block, so a reader opens only the blocks
+that an answer needs.
 """
 
 from __future__ import annotations
@@ -23,11 +25,17 @@ BLOCK = 1 << 16  # bits
 KEPT_BLOCKS = 512
 
 
-def write_matrix(out: BinaryIO, values: np.ndarray, bits: int, extra: dict[str, np.ndarray]) -> None:
-    """Write ``values``, all below ``2 ** bits``, and the small arrays ``extra``."""
+def write_matrix(out: BinaryIO, values: np.ndarray, extra: dict[str, np.ndarray]) -> None:
+    """Write non-negative ``values``, the largest of them well within memory,
+    and the small arrays ``extra``."""
     press = zstandard.ZstdCompressor(level=1)
-    values = values.astype(np.uint16 if bits <= 16 else np.uint32)  # a copy
     n, blocks = len(values), -(-len(values) // BLOCK)
+    times = np.bincount(values)
+    alphabet = np.argsort(-times, kind="stable")[:np.count_nonzero(times)]
+    bits = max(1, (len(alphabet) - 1).bit_length())
+    number = np.zeros(len(times), np.uint16 if bits <= 16 else np.uint32)
+    number[alphabet] = np.arange(len(alphabet))
+    values = number[values]
     ones = np.zeros((bits, blocks + 1), np.int64)
     sizes = np.zeros((bits, blocks), np.int64)
     planes = []
@@ -43,11 +51,14 @@ def write_matrix(out: BinaryIO, values: np.ndarray, bits: int, extra: dict[str,
             planes.append(press.compress(np.packbits(plane).tobytes()))
             sizes[level, b] = len(planes[-1])
             one, zero = ones[level, b], b * BLOCK - ones[level, b]
+            if one == ones[level, b + 1]:
+                dealt[zero:zero + len(part)] = part
+                continue
             high = np.compress(plane, part)
             dealt[zeros + one:zeros + one + len(high)] = high
             dealt[zero:zero + len(part) - len(high)] = np.compress(~plane, part)
         values, dealt = dealt, values
-    arrays = {"ones": ones, "sizes": sizes} | extra
+    arrays = {"ones": ones, "sizes": sizes, "alphabet": alphabet} | extra
     head = json.dumps({"n": n, "bits": bits, "arrays": {k: [str(v.dtype), v.shape] for k, v in arrays.items()}}).encode()
     body = press.compress(b"".join(np.ascontiguousarray(v).tobytes() for v in arrays.values()))
     out.write(MAGIC + struct.pack("<QQ", len(head), len(body)) + head + body)
@@ -70,7 +81,7 @@ class WaveletMatrix:
         self.extra = {k: np.frombuffer(body.read(int(np.prod(shape)) * np.dtype(kind).itemsize), kind).reshape(shape)
                       for k, (kind, shape) in head["arrays"].items()}
         self.n, self.bits = head["n"], head["bits"]
-        self.ones = self.extra.pop("ones")
+        self.ones, self.alphabet = self.extra.pop("ones"), self.extra.pop("alphabet")
         sizes = self.extra.pop("sizes")
         ends = np.cumsum(sizes).reshape(sizes.shape) + len(start) + head_size + body_size
         self.places = np.stack([ends - sizes, sizes], axis=-1)
@@ -111,32 +122,39 @@ class WaveletMatrix:
             bit = self._ones_before(level, places + 1) - before
             places = np.where(bit == 1, self.zeros[level] + before, places - before)
             out = out << 1 | bit
-        return out
+        return self.alphabet[out]
+
+    def _number(self, value: int) -> int | None:
+        """The number under which the planes hold a value, None if it never occurs."""
+        found = np.flatnonzero(self.alphabet == value)
+        return int(found[0]) if len(found) else None
 
-    def _span(self, value: int, start: int, stop: int) -> np.ndarray:
+    def _span(self, number: int, start: int, stop: int) -> np.ndarray:
         """Where the occurrences between two places end up below the last plane."""
         span = np.array([start, stop], np.int64)
         for level in range(self.bits):
             before = self._ones_before(level, span)
-            span = self.zeros[level] + before if value >> (self.bits - 1 - level) & 1 else span - before
+            span = self.zeros[level] + before if number >> (self.bits - 1 - level) & 1 else span - before
         return span
 
     def count(self, value: int, start: int = 0, stop: int | None = None) -> int:
         """How often ``value`` occurs from ``start`` to before ``stop``."""
-        if not 0 <= value < 1 << self.bits:
+        number = self._number(value)
+        if number is None:
             return 0
-        a, b = self._span(value, start, self.n if stop is None else stop)
+        a, b = self._span(number, start, self.n if stop is None else stop)
         return int(b - a)
 
     def occurrences(self, value: int, first: int = 0, most: int | None = None) -> np.ndarray:
         """The places of ``value``, ascending: all, or ``most`` from number ``first`` on."""
-        if not 0 <= value < 1 << self.bits:
+        number = self._number(value)
+        if number is None:
             return np.zeros(0, np.int64)
-        a, b = self._span(value, 0, self.n).tolist()
+        a, b = self._span(number, 0, self.n).tolist()
         a = min(a + first, b)
         places = np.arange(a, b if most is None else min(b, a + most))
         for level in reversed(range(self.bits)):
-            if value >> (self.bits - 1 - level) & 1:
+            if number >> (self.bits - 1 - level) & 1:
                 places = self._select(level, 1, places - self.zeros[level])
             else:
                 places = self._select(level, 0, places)
@@ -161,11 +179,15 @@ class WaveletMatrix:
             self.file.seek(int(self.places[level, 0, 0]) if self.n else 0)
             for b, size in enumerate(self.places[level, :, 1].tolist()):
                 part = above[b * BLOCK:(b + 1) * BLOCK]
-                packed = self.unpress.decompress(self.file.read(size))
-                plane = np.unpackbits(np.frombuffer(packed, np.uint8), count=len(part)).view(bool)
                 one = self.ones[level, b]
                 zero, ones = b * BLOCK - one, self.ones[level, b + 1] - one
+                packed = self.file.read(size)
+                if not ones:
+                    part[:] = out[zero:zero + len(part)]
+                    continue
+                packed = self.unpress.decompress(packed)
+                plane = np.unpackbits(np.frombuffer(packed, np.uint8), count=len(part)).view(bool)
                 part[np.flatnonzero(~plane)] = out[zero:zero + len(part) - ones]
                 part[np.flatnonzero(plane)] = out[self.zeros[level] + one:self.zeros[level] + one + ones] | high
             out, above = above, out
-        return out
+        return self.alphabet.astype(np.uint32)[out]

@@ -8,8 +8,10 @@ every distinct word once, and texts are put together from the words' tokens.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ CUT = re.compile(r"(?<! )(?= \S)")
 # Texts with such a space need more than a split at every space.
 CROWDED = re.compile(r" (?=\s|$)")
 MOST_WORDS = 500_000
+JOINED_WORDS = 20_000
 
 
 def cut_words(strings: list[str], lead: str = "") -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -37,7 +40,7 @@ def cut_words(strings: list[str], lead: str = "") -> tuple[list[str], np.ndarray
         ends = lists.offsets.to_numpy().astype(np.int64)
         coded = lists.flatten().dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64)
-        words = [" " + w for w in coded.dictionary.to_pylist()]
+        words = [" " + w for w in coded.dictionary.to_numpy(zero_copy_only=False)]
         if not lead:  # the first word of a text has no space before it
             firsts = codes[ends[:-1]]
             own, place = np.unique(firsts, return_inverse=True)
@@ -60,30 +63,39 @@ def cut_words(strings: list[str], lead: str = "") -> tuple[list[str], np.ndarray
 
 
 class WordTable:
-    """Rows that ``compute`` makes for words, kept from batch to batch. It is
-    emptied when it holds ``most`` words, so its memory is bounded."""
+    """Rows that ``compute`` makes for words, kept from batch to batch. Beyond
+    ``most`` words it keeps the half that most batches used, so its memory is
+    bounded; the others are made again when they come back."""
 
     def __init__(self, compute: Callable[[list[str]], dict], most: int = MOST_WORDS):
         self.compute, self.most = compute, most
         self.index: dict[str, int] = {}
+        self.used = np.zeros(0, np.int32)
         self.data: dict = {}
 
     def rows(self, words: list[str]) -> np.ndarray:
         """The row of each word in :attr:`data`."""
         if len(self.index) > self.most:
-            self.index, self.data = {}, {}
-        held = len(self.index)
-        out = np.fromiter((self.index.setdefault(w, len(self.index)) for w in words), np.int64, len(words))
-        if len(self.index) > held or not self.data:
-            new = self.compute([words[i] for i in first_places(out, held)])
-            self.data = {k: join(self.data[k], v) for k, v in new.items()} if self.data else new
+            self._shrink()
+        out = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(out < 0)
+        if len(new) or not self.data:
+            named = [words[i] for i in new]
+            fresh = list(dict.fromkeys(named))
+            self.index.update(zip(fresh, range(len(self.index), len(self.index) + len(fresh))))
+            out[new] = [self.index[w] for w in named]
+            made = self.compute(fresh)
+            self.data = {k: join(self.data[k], v) for k, v in made.items()} if self.data else made
+            self.used = np.concatenate([self.used, np.zeros(len(fresh), np.int32)])
+        self.used[out] += 1
         return out
 
-
-def first_places(rows: np.ndarray, held: int) -> np.ndarray:
-    """Where each row from ``held`` on is named first, in the rows' order."""
-    new = np.flatnonzero(rows >= held)
-    return new[np.unique(rows[new], return_index=True)[1]]
+    def _shrink(self) -> None:
+        kept = np.sort(np.argsort(-self.used, kind="stable")[:self.most // 2])
+        names = list(self.index)
+        self.index = {names[i]: row for row, i in enumerate(kept)}
+        self.data = {k: pick(v, kept) for k, v in self.data.items()}
+        self.used = self.used[kept]
 
 
 class Ragged:
@@ -113,6 +125,54 @@ def join(old, new):
     return old + new if isinstance(old, list) else np.concatenate([old, new])
 
 
+def pick(data, rows: np.ndarray):
+    if isinstance(data, Ragged):
+        return Ragged(data.take(rows), data.counts[rows])
+    return [data[i] for i in rows] if isinstance(data, list) else data[rows]
+
+
 def ragged(lists: list, dtype) -> Ragged:
-    counts = np.fromiter(map(len, lists), np.int64, len(lists))
-    return Ragged(np.fromiter((x for one in lists for x in one), dtype, int(counts.sum())), counts)
+    return Ragged(np.fromiter(chain.from_iterable(lists), dtype), [len(x) for x in lists])
+
+
+class ByteLevelWords:
+    """Encodes words with a byte-level BPE tokenizer of the ``tokenizers`` library.
+
+    Most of the library's time on a short text goes into what it returns beside
+    the ids. Words that begin with a single space are therefore joined to long
+    texts, where the same tokens come out, and told apart by the tokens' bytes.
+    """
+
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark deals out the cores
+        from tokenizers import Tokenizer
+
+        self.encoder = Tokenizer.from_str(tokenizer)
+        self.encoder.encode_special_tokens = True  # their strings inside a text are text
+        self.size = self.encoder.get_vocab_size()
+        self.bytes = np.zeros(self.size, np.int64)
+        for token, i in self.encoder.get_vocab().items():
+            self.bytes[i] = len(token)  # one character stands for one byte
+
+    def encode(self, words: list[str]) -> Ragged:
+        alone = [i for i, w in enumerate(words) if w[:1] != " " or not w[1:2] or w[1].isspace()]
+        counts = np.zeros(len(words), np.int64)
+        flat, start = [], 0
+        for end in [*alone, len(words)]:
+            for a in range(start, end, JOINED_WORDS):
+                ids, counts[a:min(a + JOINED_WORDS, end)] = self._joined(words[a:min(a + JOINED_WORDS, end)])
+                flat.append(ids)
+            if end < len(words):
+                flat.append(np.array(self._ids(words[end]), np.uint32))
+                counts[end] = len(flat[-1])
+            start = end + 1
+        return Ragged(np.concatenate(flat) if flat else np.zeros(0, np.uint32), counts)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.encoder.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(self._ids("".join(words)), np.uint32)
+        ends = np.cumsum(pc.binary_length(pa.array(words, pa.string())).to_numpy().astype(np.int64))
+        cuts = np.searchsorted(np.cumsum(self.bytes[ids]), ends, side="right")
+        return ids, np.diff(cuts, prepend=0)
