@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm import byte_pairs, decontamination, html_text, language, language_model, line_dedup, neighbours, quality, simhash, token_shards, toxicity
+from storeline.llm import byte_pairs, decontamination, html_text, language, language_model, line_dedup, neighbours, quality, simhash, token_shards, toxicity, vector_codes
 from storeline.session import scratch_path
 from storeline.sources.tables import read_table
 
@@ -76,3 +76,10 @@ def write_token_files(spark: SparkSession, root: str) -> DataFrame:
     shards = token_shards.write_shards(read_table(spark, root, "documents"), scratch_path(spark, "tokens"), tokenizer)
     return token_shards.read_documents(shards).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def compress_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The short code of every vector, its error and that of its label."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "label", "embedding")
+    return vector_codes.code_errors(vectors, "label").select(
+        "vec_id", "code", "error", F.col("group_error").alias("label_error"), "codebooks_sha256")
