@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm import byte_pairs, decontamination, html_text, language, language_model, line_dedup, neighbours, quality, simhash, token_shards, toxicity, vector_codes
+from storeline.llm import alignment, byte_pairs, decontamination, html_text, language, language_model, line_dedup, neighbours, quality, simhash, token_shards, toxicity, vector_codes
 from storeline.session import scratch_path
 from storeline.sources.tables import read_table
 
@@ -83,3 +83,8 @@ def compress_embeddings(spark: SparkSession, root: str) -> DataFrame:
     vectors = read_table(spark, root, "embeddings").select("vec_id", "label", "embedding")
     return vector_codes.code_errors(vectors, "label").select(
         "vec_id", "code", "error", F.col("group_error").alias("label_error"), "codebooks_sha256")
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers end together in every document."""
+    return alignment.align_corpus(read_table(spark, root, "documents"), alignment.read_tokenizers())
