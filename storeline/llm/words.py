@@ -51,7 +51,7 @@ def cut_words(strings: list[str], lead: str = "") -> tuple[list[str], np.ndarray
     odd = np.flatnonzero(crowded)
     if len(odd):
         index: dict[str, int] = {}
-        cut = [[index.setdefault(w, len(index)) for w in CUT.split(lead + strings[i])] for i in odd]
+        cut = [[index.setdefault(w, len(index)) for w in CUT.split(lead + strings[i]) if w] for i in odd]
         counts[odd] = [len(c) for c in cut]
         found.append((odd, np.fromiter((c for text in cut for c in text), np.int64) + len(words)))
         words += index
