@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from storeline.operators import metrics as m
 from storeline.operators.lines import prepared_lines
 from storeline.session import scratch_path
-from storeline.sources.tables import Tables
+from storeline.operators.reexports import restated_daily_sales
+from storeline.operators.taxonomy import flatten_tree
+from storeline.operators.validation import compare_sales
+from storeline.sources.tables import POSITION, Tables
 
 
 def _lines(spark: SparkSession, root: str, trim_other_types: bool = True) -> DataFrame:
@@ -62,3 +65,14 @@ def period_summary(spark: SparkSession, root: str) -> DataFrame:
 def metrics_since(spark: SparkSession, root: str, cursor: int = 0) -> DataFrame:
     return m.rows_since(_kpi(spark, root), cursor).select(
         "step", "current_date", "total_cumulative_sales", "total_daily_purchase")
+
+
+def restate_reexported_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales with and without purchases that resumed runs exported again."""
+    return restated_daily_sales(Tables(spark, root).run_transactions)
+
+
+def validate_simulated_sales(spark: SparkSession, root: str) -> DataFrame:
+    """How far the simulated online-store sales are from the real invoices."""
+    t = Tables(spark, root)
+    return compare_sales(t.store_invoices, t.run_transactions.drop(POSITION), flatten_tree(t.category_tree))
