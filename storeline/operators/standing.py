@@ -20,7 +20,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from storeline.functions.columns import cust_type, date_key, parse_date_text
 from storeline.operators import warehouse as wh
@@ -62,7 +61,7 @@ class StandingWarehouse:
 
     def current(self) -> Version:
         """The newest committed state; an empty one before the first load."""
-        commits = read_if_written(self.spark, T.StructType.fromDDL(COMMITS), f"{self.root}/_commits")
+        commits = read_if_written(self.spark, COMMITS, f"{self.root}/_commits")
         number = commits.agg(F.max("version")).first()[0] if commits is not None else None
         if number is None:
             return Version(0, {}, {})

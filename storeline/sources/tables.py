@@ -65,7 +65,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_if_written(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
+def read_if_written(spark: SparkSession, schema: T.StructType | str, path: str) -> DataFrame | None:
     """The Parquet files at ``path``, or None if nothing was ever written there.
     Any other failure to read is an error, not an empty table."""
     try:

@@ -4,6 +4,7 @@ equal brute force."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import tempfile
 
@@ -18,7 +19,7 @@ from storeline.operators import warehouse as wh
 from storeline.operators.lines import latest_rows, prepared_lines
 from storeline.plans import model_jobs, shopper_jobs
 from storeline.sources.tables import SCHEMAS, Tables
-from storeline.streaming import jobs, sinks
+from storeline.streaming import jobs, ledger, sinks
 
 
 def _sorted(df, *cols):
@@ -64,8 +65,7 @@ def test_fact_second_pass_adds_nothing_null_safe(spark):
 def _split_files(spark, root, table, parts):
     out = tempfile.mkdtemp(prefix="stream-src-")
     df = Tables(spark, root).__getattr__(table).drop("_pos")
-    df.repartition(parts, "run_id", F.col(df.columns[0]) % parts).write.mode("overwrite") \
-        .parquet(out + "/all")
+    df.repartition(parts, "run_id", F.col(df.columns[0]) % parts).write.parquet(out + "/all")
     return out + "/all"
 
 
@@ -88,9 +88,9 @@ def test_stream_load_equals_batch_across_batches_and_restart(spark, small_root):
 def test_stream_daily_sales_equals_batch(spark, small_root):
     src = _split_files(spark, small_root, "run_transactions", 3)
     target = tempfile.mkdtemp(prefix="stream-daily-")
-    jobs.daily_sales(jobs.read_stream(spark, src, SCHEMAS["run_transactions"], max_files=1),
-                     target + "/t", target + "/c")
-    got = sinks.latest_committed(spark, target + "/t", jobs.DAILY_OUT)
+    ledger.daily_sales(jobs.read_stream(spark, src, SCHEMAS["run_transactions"], max_files=1),
+                       target + "/t", target + "/c")
+    got = ledger.finished_days(spark, target + "/t")
     lines = prepared_lines(Tables(spark, small_root).run_transactions).where(
         F.col("purchase_date").isNotNull())
     batch = lines.groupBy(F.col("purchase_date").alias("day"), "cust_type").agg(
@@ -100,15 +100,21 @@ def test_stream_daily_sales_equals_batch(spark, small_root):
     assert g == b
 
 
-def test_stream_stock_equals_ledger_last_day(spark, small_root):
-    from storeline.plans import stream_jobs
-    t = Tables(spark, small_root)
-    got = {r.product_id: (r.closing, r.last_day)
-           for r in stream_jobs.stream_stock_levels(spark, small_root).collect()}
-    ledger = inventory.stock_ledger(prepared_lines(t.run_transactions), t.run_products,
-                                    t.restock_orders)
-    last = ledger.agg(F.max("day")).first()[0]
-    want = {r.product_id: (r.closing, r.day) for r in ledger.where(F.col("day") == last).collect()}
+@pytest.mark.parametrize("which", ["small", "odd"])
+@pytest.mark.parametrize("parts", [1, 3])
+def test_stream_stock_equals_ledger_last_day(spark, small_root, odd_root, which, parts):
+    root = small_root if which == "small" else odd_root
+    t = Tables(spark, root)
+    opening = inventory.opening_stock(t.run_products).checkpoint()
+    target = tempfile.mkdtemp(prefix="stream-stock-")
+    sales, orders = (jobs.read_stream(spark, _split_files(spark, root, table, parts), SCHEMAS[table], max_files=1)
+                     for table in ("run_transactions", "restock_orders"))
+    ledger.stock_levels(sales, orders, opening, target + "/t", target + "/c")
+    got = {r.product_id: (r.closing, r.last_day) for r in ledger.current_levels(opening, target + "/t").collect()}
+    days = inventory.stock_ledger(prepared_lines(t.run_transactions), t.run_products,
+                                  t.restock_orders)
+    last = days.agg(F.max("day")).first()[0]
+    want = {r.product_id: (r.closing, r.day) for r in days.where(F.col("day") == last).collect()}
     assert got == want
 
 
@@ -216,25 +222,23 @@ def test_second_load_of_same_runs_changes_nothing(spark, small_root):
         assert _sorted(a, *a.columns) == _sorted(b, *a.columns), name
 
 
-def test_stream_daily_sales_with_lateness_emits_each_day_once(spark, small_root):
-    # made-up arrival order: a later file holds lines dated long before the
-    # days already seen, so they arrive after the watermark passed them
-    src = tempfile.mkdtemp(prefix="stream-late-")
-    tx = Tables(spark, small_root).run_transactions.drop("_pos")
-    d = F.coalesce(parse_date_text("date_purchased"), F.lit("2025-06-01").cast("date"))
-    tx.where(d >= F.lit("2025-07-01").cast("date")).coalesce(1).write.parquet(src + "/a")
-    tx.where(d < F.lit("2025-02-01").cast("date")).coalesce(1).write.parquet(src + "/b")
-    target = tempfile.mkdtemp(prefix="stream-late-out-")
-    stream = jobs.read_stream(spark, src + "/*", SCHEMAS["run_transactions"], max_files=1)
-    stats = jobs.daily_sales(stream, target + "/t", target + "/c", lateness="2 days")
-    assert stats["batches"] >= 2
-    out = sinks.latest_committed(spark, target + "/t", jobs.DAILY_OUT)
-    rows = out.collect() if out is not None else []
-    assert rows
-    assert len(rows) == len({(r.day, r.cust_type) for r in rows})
-    # the January lines arrived after the watermark had passed them
-    assert all(r.day.month >= 7 for r in rows)
-    assert stats["late_rows"] > 0
+def test_stream_daily_sales_publishes_closed_days_once(spark, odd_root):
+    """Run by run with a stop in between: each closed day is published once, as
+    it is in the end, and no open day is."""
+    src, target = tempfile.mkdtemp(prefix="stream-late-"), tempfile.mkdtemp(prefix="stream-late-out-")
+    tx = Tables(spark, odd_root).run_transactions.drop("_pos")
+    runs = sorted(r[0] for r in tx.select("run_time").distinct().collect())
+    for i, some in enumerate((runs[:3], runs[3:5], runs[5:])):
+        tx.where(F.col("run_time").isin(some)).orderBy("run_time").coalesce(1).write.parquet(f"{src}/{i}")
+        stream = jobs.read_stream(spark, f"{src}/*", SCHEMAS["run_transactions"], max_files=1)
+        ledger.daily_sales(stream, target + "/t", target + "/c", lateness=7)
+    closed = {(r.day, r.cust_type): (round(r.revenue, 6), r.lines) for r in ledger.closed_days(spark, target + "/t").collect()}
+    assert closed and ledger.closed_days(spark, target + "/t").count() == len(closed)
+    final = {(r.day, r.cust_type): (round(r.revenue, 6), r.lines) for r in ledger.finished_days(spark, target + "/t", 7).collect()}
+    assert {k: final[k] for k in closed} == closed
+    latest = tx.where(F.col("run_time") < runs[-1]).agg(F.max(parse_date_text("date_purchased"))).first()[0]
+    bound = latest - datetime.timedelta(days=7)
+    assert {k for k in final if k[0] < bound and final[k][1]} == set(closed)
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])

@@ -31,7 +31,8 @@ def runs(spark, customers, lines):
 
 
 def files(root):
-    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(root) for f in names}
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(root) for f in names
+            if f.endswith(".parquet")}
 
 
 def test_loads_add_parts_and_change_none(spark, tmp_path, monkeypatch):
