@@ -5,8 +5,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 
 def unpivot_strings(df: DataFrame, ids: list[str], cols: list[str], var: str = "column_name",
@@ -59,27 +63,37 @@ def kde_density(customers: DataFrame, col: str, fits: DataFrame, points: int = 2
                 segment: str = "segment_id") -> DataFrame:
     """Gaussian KDE of ``col`` per segment on an even grid from min to max.
 
-    Every sample contributes to every grid point of its segment, so the work is
-    samples x points, spread over tasks by the join; the grid itself is a
-    broadcast of ``points`` rows per segment.
+    Every sample adds to every grid point of its segment. The grid, one row a
+    segment, goes to all tasks; each adds up the densities of its own customers
+    and returns one number a grid point, so no customer row is shuffled.
     """
-    vals = customers.select(segment, F.col(col).cast("double").alias("v")).where(
-        F.col("v").isNotNull())
-    rng = vals.groupBy(segment).agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    vals = customers.select(segment, F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     h = fits.where((F.col("column_name") == col) & F.col("bandwidth").isNotNull()).select(
-        segment, "n", F.col("bandwidth").alias("h"))
-    idx = customers.sparkSession.range(points).select(F.col("id").cast("int").alias("i"))
-    rh = rng.join(h.withColumnRenamed(segment, "_s"), rng[segment].eqNullSafe(F.col("_s"))) \
-        .drop("_s")
-    grid = (rh.crossJoin(F.broadcast(idx))
-            .withColumn("x", F.col("lo") + F.col("i") * (F.col("hi") - F.col("lo")) / (points - 1)))
-    g = grid.select(segment, "i", "x", "n", "h")
-    j = g.join(vals, g[segment].eqNullSafe(vals[segment])).select(
-        g[segment], "i", "x", "n", "h", "v")
-    z = (F.col("x") - F.col("v")) / F.col("h")
-    dens = (F.sum(F.exp(-z * z / 2.0))
-            / (F.first("n") * F.first("h") * math.sqrt(2 * math.pi)))
-    return j.groupBy(segment, "i", "x").agg(dens.alias("density"))
+        F.col(segment).alias("_s"), "n", F.col("bandwidth").alias("h"))
+    spans = vals.groupBy(segment).agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    grid = {r[0]: (np.array([r.lo + i * (r.hi - r.lo) / (points - 1) for i in range(points)]), r.n, r.h)
+            for r in spans.join(h, F.col(segment).eqNullSafe(F.col("_s"))).collect()}
+    sent = customers.sparkSession.sparkContext.broadcast(grid)
+
+    def add_up(batches):
+        total = {}
+        for batch in batches:
+            held = batch.to_pandas()
+            for name, values in held.groupby(held.columns[0], dropna=False)["v"]:
+                name = None if pd.isna(name) else name
+                if name in sent.value:
+                    x, n, h = sent.value[name]
+                    for part in np.array_split(values.to_numpy(), len(values) // 4096 + 1):
+                        own = np.exp(-((x - part[:, None]) / h) ** 2 / 2).sum(axis=0) / (n * h * math.sqrt(2 * math.pi))
+                        total[name] = total.get(name, 0) + own
+        for name, sums in total.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * points, kind), pa.array(range(points), pa.int32()), pa.array(sent.value[name][0]), pa.array(sums)],
+                names=[segment, "i", "x", "density"])
+
+    kind = to_arrow_type(vals.schema[segment].dataType)
+    added = vals.mapInArrow(add_up, f"`{segment}` {vals.schema[segment].dataType.simpleString()}, i int, x double, density double")
+    return added.groupBy(segment, "i", "x").agg(F.sum("density").alias("density"))
 
 
 def column_profiles(customers: DataFrame, cols: list[str], segment: str = "segment_id"

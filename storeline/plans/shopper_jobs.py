@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeline.operators import clustering as cl
 from storeline.operators import features as ft
 from storeline.operators.ids import assign_dense_ids
 from storeline.operators.lines import latest_rows
+from storeline.operators.sweep import sums_of_squares
 from storeline.session import checkpoint_root, scratch_path
 from storeline.sources.tables import Tables
 
@@ -55,7 +56,6 @@ def demographic_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spend_by_attribute(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import Window
     s = Tables(spark, root).shopper_purchases.where(F.col("product_category").isNotNull())
     agg = s.groupBy("product_category").agg(F.count(F.lit(1)).alias("rows"),
                                             F.avg("purchase").alias("mean_purchase"))
@@ -98,26 +98,35 @@ def shopper_segmentation(spark: SparkSession, root: str, k: int = 5, seed: int =
     return labels.join(prof, "cluster").select("user_id", "cluster", "size", "mean_spend")
 
 
-def elbow_curve(spark: SparkSession, root: str, ks: range = range(2, 50), seed: int = 42,
-                parallel: int = 8) -> DataFrame:
-    """Within-cluster sum of squares per k. The fits are independent Spark
-    jobs over one cached feature table, submitted from a few driver threads
-    so the cluster works on several k at once."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    feats = _cached_features(spark, root)
-    distinct = feats.select(*FEATURES).distinct().count()
+def elbow_curve(spark: SparkSession, root: str, ks: range = range(2, 50), seed: int = 42) -> DataFrame:
+    """Within-cluster sum of squares of the shopper features for each k."""
+    feats = _features(spark, root).select(*FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = sums_of_squares(feats, ks, seed)
+    feats.unpersist()
+    return spark.createDataFrame(rows, "k int, wcss double")
 
-    def fit(k: int) -> tuple[int, float]:
-        assigned, _ = cl.kmeans(feats, FEATURES, k, seed, distinct=distinct)
-        return k, float(cl.wcss(assigned))
 
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        rows = sorted(pool.map(fit, ks))
-    feats.unpersist()
+def elbow_curve_scaled(spark: SparkSession, root: str, ks: range = range(2, 50), seed: int = 2020) -> DataFrame:
+    """The same on features of mean 0 and deviation 1; one that never varies is 0."""
+    feats = _features(spark, root).select(*FEATURES)
+    stats = feats.agg(*[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("dev")).alias(c) for c in FEATURES]).first()
+    scaled = feats.select(*[(F.lit(0.0) if not stats[c].dev else (F.col(c) - stats[c].mean) / stats[c].dev).alias(c)
+                            for c in FEATURES]).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = sums_of_squares(scaled, ks, seed)
+    scaled.unpersist()
     return spark.createDataFrame(rows, "k int, wcss double")
 
 
+def spend_by_occupation(spark: SparkSession, root: str) -> DataFrame:
+    """Mean total spend per shopper of each occupation, highest first. A shopper
+    counts once, under the lowest occupation number."""
+    users = Tables(spark, root).shopper_purchases.groupBy("user_id").agg(
+        F.min("occupation").alias("occupation"), F.coalesce(F.sum("purchase"), F.lit(0.0)).alias("spend"))
+    per = users.groupBy("occupation").agg(F.count(F.lit(1)).alias("users"), F.avg("spend").alias("mean_spend"))
+    by_mean = Window.orderBy(F.col("mean_spend").desc(), "occupation")  # one row an occupation
+    return per.withColumn("rank", F.row_number().over(by_mean).cast("int"))
+
+
 def knn_distances(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Distance to the k-th nearest shopper, ranked ascending; the global rank
     is numbered by range partitions and offsets, not in one task."""
