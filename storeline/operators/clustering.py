@@ -103,6 +103,8 @@ def kmeans(df: DataFrame, cols: list[str], k: int, seed: int = 42, max_passes: i
         if settled:
             break
         centers = new
+    else:
+        raise RuntimeError(f"k-means has not settled after {max_passes} passes")
     return assign(df, cols, centers, out), centers
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 # Product categories of the shopper purchases, in feature order.
 SHOPPER_CATEGORIES = tuple(range(1, 21))
@@ -50,12 +51,12 @@ def standardize(df: DataFrame, col: str, out: str = "z") -> DataFrame:
 
 
 def one_hot(df: DataFrame, cols: list[str], keep: list[str] | None = None,
-            max_values: int = 200, sep: str = "_") -> DataFrame:
-    """0/1 indicator columns ``column_value`` per distinct value, in sorted order.
+            sep: str = "_") -> DataFrame:
+    """0/1 indicator columns ``column_value`` per distinct value, in sorted order
+    (numbers by size).
 
-    The value domains are read once (a bounded distinct per column, checked
-    against ``max_values``) to name the output columns; the encoding itself
-    is one projection.
+    The distinct values are read first, since they name the output columns: use
+    it on columns with few enough values for a table of that width.
     """
     keep = keep or []
     domains = (df.select(*[F.col(c).cast("string").alias(c) for c in cols])
@@ -66,8 +67,8 @@ def one_hot(df: DataFrame, cols: list[str], keep: list[str] | None = None,
     exprs = []
     for c in cols:
         vals = doms.get(c, [])
-        if len(vals) > max_values:
-            raise ValueError(f"{c} has more than {max_values} values; not a categorical column")
+        if isinstance(df.schema[c].dataType, NumericType):
+            vals = sorted(vals, key=float)
         for v in vals:
             exprs.append(F.when(F.col(c).cast("string") == v, 1).otherwise(0).alias(f"{c}{sep}{v}"))
     return df.select(*keep, *exprs)
@@ -108,9 +109,3 @@ def decode_labels(df: DataFrame, user: str, cols: list[str], default: str = "unk
     labels = df.groupBy(user).agg(*[F.min(F.col(c).cast("string")).alias(c) for c in cols])
     long = labels.unpivot([user], cols, "attribute", "label")
     return long.withColumn("label", F.coalesce("label", F.lit(default)))
-
-
-def log1p_values(col: str) -> F.Column:
-    return F.log1p(F.col(col))
-
-

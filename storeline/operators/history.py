@@ -1,28 +1,24 @@
-"""Saved purchase histories: nested per-customer maps to flat fact rows."""
+"""Saved purchase histories: nested lists of each customer to flat fact rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-PURCHASE = T.StructType([
-    T.StructField("product_id", T.LongType()), T.StructField("unit_price", T.DoubleType()),
-    T.StructField("quantity", T.IntegerType()), T.StructField("date", T.DateType())])
-HISTORY = T.MapType(T.StringType(), T.ArrayType(PURCHASE))
+from storeline.functions.columns import parse_date_text
 
 
 def flatten_history(state: DataFrame, history_col: str = "purchase_history") -> DataFrame:
-    """Explode ``map<category, array<purchase>>`` into one row per purchase.
+    """One row for each purchase in lists of ``{category, purchases}``.
 
-    Each purchase keeps every non-history column of its state row (customer
-    type, id, run) plus its category and its position in the category's list,
-    which together identify it: a restored history exported again under a new
-    run is recognisable by (customer, category, position) rather than by a
-    freshly issued transaction id.
+    Each purchase keeps every other column of its state row (customer type, id,
+    run) plus its category and its position in the category's list. Together
+    these identify it: a restored history that is exported again under a new run
+    can be told by (customer, category, position), whatever new ids it got.
+    Dates are ``YYYYMMDD`` or, once restored, ISO timestamps.
     """
     keep = [c for c in state.columns if c != history_col]
-    by_cat = state.select(*keep, F.explode(history_col).alias("category", "_items"))
-    return by_cat.select(*keep, "category", F.posexplode("_items").alias("position", "_p")) \
-        .select(*keep, "category", "position", "_p.product_id", "_p.unit_price", "_p.quantity",
-                F.col("_p.date").alias("date_purchased"))
+    by_category = state.select(*keep, F.explode(history_col).alias("_h")).select(
+        *keep, F.col("_h.category").alias("category"), F.posexplode("_h.purchases").alias("position", "_p"))
+    return by_category.select(*keep, "category", "position", "_p.product_id", "_p.unit_price", "_p.quantity",
+                              parse_date_text(F.substring_index("_p.date_purchased", "T", 1)).alias("date_purchased"))

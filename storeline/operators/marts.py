@@ -63,12 +63,14 @@ def dim_products(products: DataFrame) -> DataFrame:
                            "ordering_cost", "holding_cost_per_unit", "eoq")
 
 
-def dim_date(spark: SparkSession, start: str, end: str) -> DataFrame:
-    """One row per day in [start, end)."""
-    days = spark.range(1).select(F.explode(F.sequence(
-        F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1),
-        F.expr("interval 1 day"))).alias("real_date"))
-    return days.where(F.col("real_date") < F.lit(end).cast("date")).select(
+def dim_date(tx: DataFrame, start: str, end: str | None = None) -> DataFrame:
+    """One row per day from ``start`` to the day of the latest transaction, or to
+    before ``end``."""
+    first = F.lit(start).cast("date")
+    last = F.max("date_purchased") if end is None else F.date_sub(F.lit(end).cast("date"), 1)
+    span = tx.agg(last.alias("last")) if end is None else tx.sparkSession.range(1).select(last.alias("last"))
+    days = span.where(F.col("last") >= first).select(F.explode(F.sequence(first, "last", F.expr("interval 1 day"))).alias("real_date"))
+    return days.select(
         "real_date", date_key("real_date").alias("date_key"), F.year("real_date").alias("year"),
         F.month("real_date").alias("month"), F.dayofmonth("real_date").alias("day"),
         F.rpad(F.date_format("real_date", "EEEE"), 9, " ").alias("weekday_name"))
@@ -112,7 +114,7 @@ def schema_tests(marts: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
-def build_marts(spark: SparkSession, wh: dict[str, DataFrame], date_end: str,
+def build_marts(spark: SparkSession, wh: dict[str, DataFrame], date_end: str | None = None,
                 date_start: str = "2023-01-01") -> dict[str, DataFrame]:
     c1 = stage_customers(wh["cust1"])
     c2 = stage_customers(wh["cust2"])
@@ -123,7 +125,7 @@ def build_marts(spark: SparkSession, wh: dict[str, DataFrame], date_end: str,
         "dim_cust1_ext": dim_cust1_ext(c1, lookup),
         "dim_cust2_ext": dim_cust2_ext(c2, lookup),
         "dim_products": dim_products(stage_products(wh["products"])),
-        "dim_date": dim_date(spark, date_start, date_end),
+        "dim_date": dim_date(wh["transactions"], date_start, date_end),
         "fct_order": fct_order(wh["transactions"], dc),
     }
 

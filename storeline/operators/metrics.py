@@ -172,7 +172,3 @@ def period_summary(lines: DataFrame, cust1: DataFrame, cust2: DataFrame) -> Data
 def rows_since(report: DataFrame, cursor: int, step_col: str = "step") -> DataFrame:
     """Report rows past a client's cursor, one per step."""
     return report.where(F.col(step_col) > cursor).dropDuplicates([step_col])
-
-
-def normalise_type(df: DataFrame, col: str = "cust_type") -> DataFrame:
-    return df.withColumn(col, cust_type(col))

@@ -97,7 +97,7 @@ def nearest_offers(wanted: DataFrame, offers: DataFrame, group: str, ranges: int
     """
     bids = offers.where(F.col(group).isNotNull() & F.col("price").isNotNull()).groupBy(group, "price").agg(
         F.min("product_id").alias("product_id"))
-    steps = [i / ranges for i in range(1, ranges)]
+    steps = [i / ranges for i in range(1, ranges)] or [0.5]
     edges = bids.groupBy(group).agg(F.array_distinct(F.percentile_approx("price", steps, 100 * ranges)).alias("edges"))
     offer = F.struct("price", "product_id")
     both = wanted.select(group, F.col("wanted").alias("at"), F.lit(None).cast(bids.select(offer).schema[0].dataType).alias("offer")).distinct()

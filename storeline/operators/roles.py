@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storeline.sources.tables import POSITION
+
 DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
            T.DecimalType)
 
 
 def _date_share(df: DataFrame, col: str, sniff: int) -> float:
-    head = df.where(F.col(col).isNotNull()).select(col).limit(sniff)
+    head = df.where(F.col(col).isNotNull())
+    head = head.orderBy(POSITION) if POSITION in df.columns else head  # the first rows as stored
+    head = head.select(col).limit(sniff)
     ok = F.col(col).rlike(DATE_FORM) & F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd").isNotNull()
     r = head.agg(F.count(F.lit(1)).alias("n"), F.count_if(ok).alias("d")).first()
     return (r["d"] / r["n"]) if r["n"] else 0.0
@@ -27,7 +31,7 @@ def infer_roles(df: DataFrame, cutoff: int = 50, id_hints=("id", "sku"), sniff:
     ``approximate`` uses HyperLogLog distinct counts (cheaper on very large
     tables; then "all values distinct" is judged on the estimate).
     """
-    cols = df.columns
+    cols = [c for c in df.columns if c != POSITION]
     dc = F.approx_count_distinct if approximate else F.count_distinct
     r = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)],
                *[dc(c).alias(f"d{i}") for i, c in enumerate(cols)]).first()

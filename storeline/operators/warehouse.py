@@ -145,6 +145,15 @@ def extend_lookup(lookup: DataFrame | None, cust1: DataFrame, cust2: DataFrame)
         "segment_id", "run_id")
 
 
+def check_lookup(lookup: DataFrame) -> None:
+    """Fail unless every row has exactly one source id and each is there once."""
+    sides = F.col("cust1_id").isNotNull().cast("int") + F.col("cust2_id").isNotNull().cast("int")
+    wrong = lookup.where(sides != 1).count()
+    repeated = lookup.where(sides == 1).groupBy("cust1_id", "cust2_id").count().where("count > 1").count()
+    if wrong or repeated:
+        raise ValueError(f"customer lookup: {wrong} rows without exactly one source id, {repeated} source ids more than once")
+
+
 def lookup_keys(lookup: DataFrame) -> DataFrame:
     """The lookup unpivoted to (kind, unique_id, customer_id) for one equi-join."""
     return lookup.select(

@@ -3,6 +3,8 @@ fact run by run, and report from the fact."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from storeline.operators.lines import distinct_lines
 from storeline.session import scratch_path
 from storeline.sources.tables import POSITION, Tables
 
-DATE_END = "2026-01-02"
+LOG = logging.getLogger(__name__)
 
 
 def _warehouse(t: Tables) -> dict[str, DataFrame]:
@@ -29,31 +31,35 @@ def _loaded(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
 
 
 def _fct(spark: SparkSession, t: Tables) -> DataFrame:
-    return marts.build_marts(spark, _warehouse(t), DATE_END)["fct_order"]
+    return marts.build_marts(spark, _warehouse(t))["fct_order"]
 
 
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Write every mart, run the schema tests (written alongside), return fct_order."""
+    """Write every mart, run the schema tests and return fct_order. Failing tests
+    are logged as warnings; all results are written beside the marts."""
     t = Tables(spark, root)
     out = scratch_path(spark, "marts")
-    built = marts.build_marts(spark, _loaded(spark, t), DATE_END)
+    built = marts.build_marts(spark, _loaded(spark, t))
     for name, df in built.items():
         df.write.parquet(f"{out}/{name}")
     written = {name: spark.read.parquet(f"{out}/{name}") for name in built}
     marts.schema_tests(written).write.parquet(f"{out}/_tests")
+    for r in spark.read.parquet(f"{out}/_tests").where("failures > 0").collect():
+        LOG.warning("%s fails its test %s: %s rows", r.table_name, r.test, r.failures)
     return written["fct_order"]
 
 
 def star_schema_tests(spark: SparkSession, root: str) -> DataFrame:
     """Failing schema tests of a fresh build (empty when all pass)."""
     t = Tables(spark, root)
-    built = marts.build_marts(spark, _warehouse(t), DATE_END)
+    built = marts.build_marts(spark, _warehouse(t))
     return marts.schema_tests(built).where(F.col("failures") > 0)
 
 
-def fct_order_incremental(spark: SparkSession, root: str, full_refresh: bool = False
-                          ) -> DataFrame:
-    """The order fact grown run by run.
+def fct_order_incremental(spark: SparkSession, root: str, existing: DataFrame | None = None,
+                          full_refresh: bool = False) -> DataFrame:
+    """The order fact grown run by run, added to ``existing`` rows if there are
+    some. ``full_refresh`` builds all of it again, with present segments.
 
     Each row is added in the first run after which both its line and its
     customer are loaded, and keeps the segment its customer had then. The
@@ -62,7 +68,9 @@ def fct_order_incremental(spark: SparkSession, root: str, full_refresh: bool = F
     """
     t = Tables(spark, root)
     state = _warehouse(t)
-    fact = marts.build_marts(spark, state, DATE_END)["fct_order"]
+    fact = marts.build_marts(spark, state)["fct_order"]
+    if full_refresh:
+        return fact
     runs = marts.run_ordinals(t.run_transactions, t.run_cust1, t.run_cust2)
     tx_run = (distinct_lines(t.run_transactions).join(runs, ["run_time", "run_id"])
               .select("transaction_id", F.col("run_ord").alias("tx_run")))
@@ -76,7 +84,7 @@ def fct_order_incremental(spark: SparkSession, root: str, full_refresh: bool = F
                .select("customer_id", "run_ord", "segment_id",
                        F.struct("run_ord", POSITION).alias("export_order")))
     source = marts.segment_at_add(fact, tx_run, history)
-    return marts.fct_order_incremental(None, source, full_refresh)
+    return marts.fct_order_incremental(existing, source)
 
 
 def segment_category_revenue(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from storeline.operators.ids import assign_dense_ids
 from storeline.operators.lines import distinct_lines
 from storeline.operators import pricing
 from storeline.session import checkpoint_root, scratch_path
-from storeline.sources.tables import Tables
+from storeline.sources.tables import POSITION, Tables, read_table
 
 SOURCES = {"cust1": "shopper_purchases", "cust2": "store_invoices"}
 SYNTH_ATTRIBUTES = ["gender", "age", "city_category", "stay_in_current_city_years",
@@ -27,7 +27,7 @@ SYNTH_ATTRIBUTES = ["gender", "age", "city_category", "stay_in_current_city_year
 
 def infer_column_roles(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    parts = [roles.roles_frame(spark, name, roles.infer_roles(getattr(t, name)))
+    parts = [roles.roles_frame(spark, name, roles.infer_roles(read_table(spark, root, name, position=True)))
              for name in ("shopper_purchases", "store_invoices")]
     return reduce(DataFrame.unionByName, parts)
 
@@ -198,10 +198,12 @@ def synthesize_products(spark: SparkSession, root: str, per_category: int = 5, s
 
 def sample_rows(spark: SparkSession, root: str, max_rows: int = 10000, seed: int = 42
                 ) -> DataFrame:
-    """Uniform sample without replacement of at most ``max_rows`` rows: the rows
-    with the smallest seeded random keys (a bounded top-k, merged per task)."""
-    df = Tables(spark, root).shopper_purchases
-    return (df.withColumn("_u", F.rand(seed)).orderBy("_u").limit(max_rows).drop("_u"))
+    """Uniform sample without replacement of at most ``max_rows`` rows: those
+    with the smallest draws (a bounded top-k, merged per task). A row's draw is
+    fixed by the seed and its stored position, however the files are split."""
+    df = read_table(spark, root, "shopper_purchases", position=True)
+    draw = keyed_uniform(seed, "sample", F.col(f"{POSITION}.file"), F.col(f"{POSITION}.row"))
+    return df.orderBy(draw, POSITION).limit(max_rows).drop(POSITION)
 
 
 def meta_clusters(spark: SparkSession, root: str, k: int = 9, k_meta: int = 3, seed: int = 42

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeline.operators.lines import latest_rows
+from storeline.operators.history import flatten_history
 from storeline.session import scratch_path
 from storeline.sources import runs, snapshots
 from storeline.sources.tables import POSITION, RUN_TABLES, SCHEMAS, Tables
@@ -103,33 +104,29 @@ def snapshot_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
-# Id seeds of each entity's range in the id registry.
-ID_SEEDS = {"cust1": 0, "cust2": 5000, "product": 10000, "transaction": 100000}
-
-
 def reconcile_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Check each entity's id range against the id registry.
+    """Check each entity's ids in the run files against the id registry.
 
-    The registry's next value per entity is rebuilt from the run files as the
-    largest issued id plus one (how the registry is restored after a crash).
-    A range is consistent when the distinct ids in [seed, next) number exactly
-    next - seed, i.e. ids were issued densely without gaps or foreign ids.
+    The registry is right when the distinct ids from its seed on number exactly
+    ``next_value - seed``: every id was issued and none twice or beyond. A stopped
+    run leaves it ahead of the files, or behind them; then the next run would
+    skip ids or issue some again.
     """
     t = Tables(spark, root)
-    ids = {"cust1": t.run_cust1.select(F.col("unique_id").alias("id")),
-           "cust2": t.run_cust2.select(F.col("unique_id").alias("id")),
-           "product": t.run_products.select(F.col("product_id").alias("id")),
-           "transaction": t.run_transactions.select(F.col("transaction_id").alias("id"))}
-    parts = []
-    for entity, df in ids.items():
-        seed = ID_SEEDS[entity]
-        d = df.where(F.col("id").isNotNull()).distinct()
-        parts.append(d.agg(
-            F.coalesce(F.max("id") + 1, F.lit(seed)).alias("next_id"),
-            F.count_if(F.col("id") >= seed).alias("ids_in_range"),
-            F.count_if(F.col("id") < seed).alias("ids_below_seed")
-        ).select(F.lit(entity).alias("entity"), F.lit(seed).cast("long").alias("seed"),
-                 "next_id", "ids_in_range", "ids_below_seed"))
-    u = reduce(DataFrame.unionByName, parts)
-    return u.withColumn("expected", F.col("next_id") - F.col("seed")).withColumn(
-        "consistent", (F.col("ids_in_range") == F.col("expected")) & (F.col("ids_below_seed") == 0))
+    ids = {"Cust1": t.run_cust1.select(F.col("unique_id").alias("id")),
+           "Cust2": t.run_cust2.select(F.col("unique_id").alias("id")),
+           "Product": t.run_products.select(F.col("product_id").alias("id")),
+           "Transaction": t.run_transactions.select(F.col("transaction_id").alias("id"))}
+    issued = reduce(DataFrame.unionByName, [df.select(F.lit(entity).alias("entity"), "id") for entity, df in ids.items()])
+    issued = issued.where("id is not null").distinct().join(F.broadcast(t.id_registry), "entity")  # a few ranges
+    counts = issued.groupBy("entity", "seed", "next_value").agg(
+        F.count_if(F.expr("id >= seed")).alias("ids"), F.count_if(F.expr("id >= next_value")).alias("ids_beyond"), F.max("id").alias("largest_id"))
+    found = t.id_registry.join(counts, ["entity", "seed", "next_value"], "left").fillna(0, ["ids", "ids_beyond"])
+    expected = F.col("next_value") - F.col("seed")
+    return found.select("entity", "seed", "next_value", expected.alias("expected"), "ids", "ids_beyond", "largest_id",
+                        ((F.col("ids") == expected) & (F.col("ids_beyond") == 0)).alias("consistent"))
+
+
+def flatten_purchase_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every purchase in the customers' saved histories as a flat row."""
+    return flatten_history(Tables(spark, root).saved_customers.drop("budget", "run_time"))

@@ -32,8 +32,15 @@ def split_by_type(snapshot: DataFrame, columns: dict[str, list[str]]) -> dict[st
             for tag, cols in columns.items()}
 
 
-def resume_point(manifest: DataFrame) -> DataFrame:
-    """The newest checkpoint folder's line with the greatest finished date."""
+def resume_point(manifest: DataFrame, folders: list[str] | None = None) -> DataFrame:
+    """The newest checkpoint folder's line with the greatest finished date.
+
+    Given the names of the ``folders`` that exist, the newest of them must have
+    a line: one without was not saved completely, and resuming from an older one
+    unasked would repeat days.
+    """
+    if folders and manifest.where(F.col("folder") == max(folders)).isEmpty():
+        raise ValueError(f"checkpoint folder {max(folders)} has no line in the manifest")
     newest = manifest.agg(F.max("folder").alias("folder"))
     lines = manifest.join(newest, "folder")
     best = lines.agg(F.max_by(F.struct("folder", "run_id", "finished_sim_date", "start_sim_date",

@@ -56,6 +56,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("node_id", L), ("parent_id", L), ("sibling_order", I), ("cat_name", S)),
     "category_keywords": _schema(
         ("priority", I), ("main_category", S), ("sub_category", S), ("keyword", S)),
+    "saved_customers": _schema(
+        ("unique_id", L), ("cust_type", S), ("budget", D),
+        ("purchase_history", T.ArrayType(_schema(("category", S), ("purchases", T.ArrayType(_schema(
+            ("product_id", L), ("unit_price", D), ("quantity", I), ("date_purchased", S))))))),
+        ("run_id", S), ("run_time", S)),
+    "customer_deletions": _schema(
+        ("deletion_id", L), ("cust_type", S), ("unique_id", L), ("deleted_on", T.DateType())),
+    "id_registry": _schema(("entity", S), ("seed", L), ("next_value", L)),
 }
 
 RUN_TABLES = ("run_transactions", "run_cust1", "run_cust2", "run_products")
