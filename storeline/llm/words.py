@@ -29,18 +29,24 @@ JOINED_WORDS = 20_000
 
 def cut_words(strings: list[str], lead: str = "") -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct words of the texts, each text's words as indexes into them, and
-    each text's number of words. Joined again, they give ``lead`` and the text."""
-    crowded = np.array([s[:1].isspace() or CROWDED.search(s) is not None for s in strings], bool)
+    each text's number of words. Joined again, they give ``lead`` and the text.
+
+    Without ``lead`` words are also cut before a newline, since the last word of
+    a line and the first of the next would make a new word of each line break.
+    With it every word begins with a space, as SentencePiece needs it."""
+    crowded = np.array([s[:1].isspace() or CROWDED.search(s) is not None or not lead and
+                        any(line[-1:].isspace() or not line for line in s.split("\n")[:-1]) for s in strings], bool)
     counts = np.ones(len(strings), np.int64)
     words: list[str] = []
     found: list[tuple[np.ndarray, np.ndarray]] = []  # texts, and their words
     plain = np.flatnonzero(~crowded)
     if len(plain):
-        lists = pc.split_pattern(pa.array([strings[i] for i in plain], pa.large_string()), " ")
+        texts = [strings[i] if lead else strings[i].replace("\n", " \n") for i in plain]
+        lists = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
         ends = lists.offsets.to_numpy().astype(np.int64)
         coded = lists.flatten().dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64)
-        words = [" " + w for w in coded.dictionary.to_numpy(zero_copy_only=False)]
+        words = [w if w[:1] == "\n" and not lead else " " + w for w in coded.dictionary.to_numpy(zero_copy_only=False)]
         if not lead:  # the first word of a text has no space before it
             firsts = codes[ends[:-1]]
             own, place = np.unique(firsts, return_inverse=True)
@@ -139,7 +145,7 @@ class ByteLevelWords:
     """Encodes words with a byte-level BPE tokenizer of the ``tokenizers`` library.
 
     Most of the library's time on a short text goes into what it returns beside
-    the ids. Words that begin with a single space are therefore joined to long
+    the ids. Words that begin with one space or newline are therefore joined to long
     texts, where the same tokens come out, and told apart by the tokens' bytes.
     """
 
@@ -155,24 +161,19 @@ class ByteLevelWords:
             self.bytes[i] = len(token)  # one character stands for one byte
 
     def encode(self, words: list[str]) -> Ragged:
-        alone = [i for i, w in enumerate(words) if w[:1] != " " or not w[1:2] or w[1].isspace()]
-        counts = np.zeros(len(words), np.int64)
-        flat, start = [], 0
-        for end in [*alone, len(words)]:
-            for a in range(start, end, JOINED_WORDS):
-                ids, counts[a:min(a + JOINED_WORDS, end)] = self._joined(words[a:min(a + JOINED_WORDS, end)])
-                flat.append(ids)
-            if end < len(words):
-                flat.append(np.array(self._ids(words[end]), np.uint32))
-                counts[end] = len(flat[-1])
-            start = end + 1
-        return Ragged(np.concatenate(flat) if flat else np.zeros(0, np.uint32), counts)
-
-    def _ids(self, text: str) -> list[int]:
-        return self.encoder.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        joined = np.array([w[:1] in (" ", "\n") and not w[1:2].isspace() and len(w) > 1 and not w[-1].isspace() for w in words], bool)
+        order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
+        first, last = order[:joined.sum()].tolist(), order[joined.sum():].tolist()
+        made = [self._joined([words[i] for i in first[a:a + JOINED_WORDS]]) for a in range(0, len(first), JOINED_WORDS)]
+        if last:
+            alone = ragged([e.ids for e in self.encoder.encode_batch_fast([words[i] for i in last], add_special_tokens=False)], np.uint32)
+            made.append((alone.flat, alone.counts))
+        if not made:
+            return Ragged(np.zeros(0, np.uint32), np.zeros(0, np.int64))
+        return pick(Ragged(*(np.concatenate(x) for x in zip(*made))), np.argsort(order))
 
     def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.array(self._ids("".join(words)), np.uint32)
+        ids = np.array(self.encoder.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, np.uint32)
         ends = np.cumsum(pc.binary_length(pa.array(words, pa.string())).to_numpy().astype(np.int64))
         cuts = np.searchsorted(np.cumsum(self.bytes[ids]), ends, side="right")
         return ids, np.diff(cuts, prepend=0)
