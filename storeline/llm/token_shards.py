@@ -29,7 +29,7 @@ from storeline.session import scratch_path
 
 SHARD_TOKENS = 1 << 24
 END = 0  # the id after each document
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 12 << 20
 SHARDS = "part int, number int, path string, n_documents long, n_tokens long"
 
 

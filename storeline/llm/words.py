@@ -23,7 +23,7 @@ from storeline.llm.rows import ranges
 CUT = re.compile(r"(?<! )(?= \S)")
 # Texts with such a space need more than a split at every space.
 CROWDED = re.compile(r" (?=\s|$)")
-MOST_WORDS = 500_000
+MOST_WORDS = 700_000
 JOINED_WORDS = 20_000
 
 
@@ -161,7 +161,7 @@ class ByteLevelWords:
             self.bytes[i] = len(token)  # one character stands for one byte
 
     def encode(self, words: list[str]) -> Ragged:
-        joined = np.array([w[:1] in (" ", "\n") and not w[1:2].isspace() and len(w) > 1 and not w[-1].isspace() for w in words], bool)
+        joined = np.array([1 < len(w) == len(w.strip()) + 1 and w[0] in " \n" for w in words], bool)
         order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
         first, last = order[:joined.sum()].tolist(), order[joined.sum():].tolist()
         made = [self._joined([words[i] for i in first[a:a + JOINED_WORDS]]) for a in range(0, len(first), JOINED_WORDS)]
