@@ -4,27 +4,16 @@
   plain DataFrame passes until the assignment is stable, so every point ends
   nearest to the mean of its own cluster. Each pass is one distributed
   aggregate; only the k centres (k x d numbers) reach the driver.
-* Neighbourhoods (k-th neighbour distance, DBSCAN): points are placed in grid
-  cells over the first few coordinates; candidate pairs come from an
-  equi-join on neighbouring cells, never from a cross product, and results are
-  certified exact (or the search widens only for the uncertified points).
+* Silhouettes from sums per cluster, without pairing points.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeline.session import checkpoint_root
-
-
-def _sq_dist(cols: list[str], center: list[float], prefix: str = "") -> Column:
-    return sum(((F.col(prefix + c) - float(v)) * (F.col(prefix + c) - float(v))
-                for c, v in zip(cols, center)), F.lit(0.0))
-
 
 def assign(df: DataFrame, cols: list[str], centers: list[list[float]], out: str = "cluster"
            ) -> DataFrame:
@@ -125,138 +114,6 @@ def project_2d(df: DataFrame, cols: list[str], keep: list[str]) -> DataFrame:
     return projected.select(*keep, F.col("_a")[0].alias("x"), F.col("_a")[1].alias("y"))
 
 
-# ---------------------------------------------------------------- neighbourhoods
-
-def _cells(df: DataFrame, grid_cols: list[str], width: float) -> DataFrame:
-    out = df
-    for i, c in enumerate(grid_cols):
-        out = out.withColumn(f"_g{i}", F.floor(F.col(c) / width).cast("long"))
-    return out
-
-
-def _offsets(spark, dims: int, reach: int) -> DataFrame:
-    rng = range(-reach, reach + 1)
-    rows = list(itertools.product(rng, repeat=dims))
-    return spark.createDataFrame(rows, [f"_o{i}" for i in range(dims)])
-
-
-def neighbour_pairs(points: DataFrame, key: str, cols: list[str], width: float, reach: int,
-                    grid_dims: int = 3, queries: DataFrame | None = None) -> DataFrame:
-    """(q, p, dist) for every query point q and point p in cells within ``reach``
-    cells of q's cell on the first ``grid_dims`` coordinates.
-
-    Pairs are produced by an equi-join on shifted cell coordinates, so only
-    points in neighbouring cells are ever compared.
-    """
-    grid_cols = cols[:grid_dims]
-    pts = _cells(points.select(key, *cols), grid_cols, width)
-    q = _cells((queries if queries is not None else points).select(key, *cols), grid_cols, width)
-    offs = F.broadcast(_offsets(points.sparkSession, len(grid_cols), reach))
-    shifted = q.crossJoin(offs).select(
-        F.col(key).alias("q"), *[F.col(c).alias("q_" + c) for c in cols],
-        *[(F.col(f"_g{i}") + F.col(f"_o{i}")).alias(f"_g{i}") for i in range(len(grid_cols))])
-    p = pts.select(F.col(key).alias("p"), *[F.col(c).alias("p_" + c) for c in cols],
-                   *[f"_g{i}" for i in range(len(grid_cols))])
-    j = shifted.join(p, [f"_g{i}" for i in range(len(grid_cols))])
-    d2 = sum(((F.col("q_" + c) - F.col("p_" + c)) ** 2 for c in cols), F.lit(0.0))
-    return j.select("q", "p", F.sqrt(d2).alias("dist"))
-
-
-def grid_width(points: DataFrame, cols: list[str], target_per_cell: int = 16,
-               grid_dims: int = 3) -> float:
-    """Cell width giving about ``target_per_cell`` points per occupied cell if
-    points were spread evenly over the bounding box of the grid coordinates."""
-    g = cols[:grid_dims]
-    r = points.agg(F.count(F.lit(1)).alias("n"),
-                   *[(F.max(c) - F.min(c)).alias(c) for c in g]).first()
-    n = r["n"] or 1
-    span = max([r[c] or 0.0 for c in g] + [1e-9])
-    cells_per_dim = max(1, int((n / target_per_cell) ** (1.0 / len(g))))
-    return span / cells_per_dim or 1.0
-
-
-def kth_neighbour_distance(points: DataFrame, key: str, cols: list[str], k: int = 5,
-                           grid_dims: int = 3) -> DataFrame:
-    """Exact distance from every point to its k-th nearest point (itself
-    included, so the point's own zero counts as the first).
-
-    A candidate k-th distance from the cells within ``reach`` is exact once it
-    is at most ``reach x width``: any closer point differs by less than that
-    on every grid coordinate and so lies in a searched cell. Uncertified
-    points are searched again with double the reach.
-    """
-    spark = points.sparkSession
-    width = grid_width(points, cols, grid_dims=grid_dims)
-    total = points.count()
-    if total < k:
-        return points.select(key, F.lit(None).cast("double").alias("kth_distance"))
-    pending = points.select(key, *cols)
-    done = None
-    reach = 1
-    while True:
-        pairs = neighbour_pairs(points, key, cols, width, reach, grid_dims, queries=pending)
-        # keep each point's k nearest candidates; Spark limits every group to
-        # k rows map-side (WindowGroupLimit), so a dense cell never piles up
-        nearest = pairs.withColumn("_r", F.row_number().over(
-            Window.partitionBy("q").orderBy("dist"))).where(F.col("_r") <= k)
-        kth = nearest.groupBy("q").agg(F.count(F.lit(1)).alias("_n"), F.max("dist").alias("_d"))
-        kth = kth.checkpoint(eager=True)
-        ok = kth.where((F.col("_n") >= k) & (F.col("_d") <= reach * width)).select(
-            F.col("q").alias(key), F.col("_d").alias("kth_distance"))
-        done = ok if done is None else done.unionByName(ok)
-        pending = pending.join(ok.select(key), key, "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        reach *= 2
-    return done
-
-
-def dbscan(points: DataFrame, key: str, cols: list[str], eps: float = 1.0, min_samples: int = 3,
-           grid_dims: int = 3) -> DataFrame:
-    """DBSCAN labels: (key, cluster, is_core); noise is -1.
-
-    Neighbours within ``eps`` lie in adjacent cells of an eps-wide grid, so
-    candidate pairs come from the 3^d neighbouring cells only. Core points are
-    linked into clusters by iterative minimum-label propagation over core-core
-    edges (each round checkpointed); border points take the smallest label of
-    a core neighbour.
-    """
-    spark = points.sparkSession
-    checkpoint_root(spark)
-    pairs = neighbour_pairs(points, key, cols, eps, 1, grid_dims).where(F.col("dist") <= eps)
-    pairs = pairs.checkpoint(eager=True)
-    counts = pairs.groupBy("q").agg(F.count(F.lit(1)).alias("_n"))
-    core = counts.where(F.col("_n") >= min_samples).select(F.col("q").alias("id"))
-    core = core.checkpoint(eager=True)
-    edges = (pairs.join(core.withColumnRenamed("id", "q"), "q", "left_semi")
-             .join(core.withColumnRenamed("id", "p"), "p", "left_semi")
-             .select(F.col("q").alias("src"), F.col("p").alias("dst")))
-    edges = edges.checkpoint(eager=True)
-    labels = core.select("id", F.col("id").alias("label"))
-    while True:
-        incoming = (edges.join(labels.withColumnRenamed("id", "src"), "src")
-                    .groupBy("dst").agg(F.min("label").alias("cand")))
-        new = (labels.join(incoming.withColumnRenamed("dst", "id"), "id", "left")
-               .select("id", F.least("label", F.coalesce("cand", "label")).alias("label")))
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    border = (pairs.join(labels.withColumnRenamed("id", "p"), "p")
-              .groupBy("q").agg(F.min("label").alias("blabel")))
-    all_pts = points.select(key)
-    out = (all_pts.join(labels.withColumnRenamed("id", key), key, "left")
-           .join(border.withColumnRenamed("q", key), key, "left"))
-    dense = (labels.select("label").distinct()
-             .withColumn("cluster", (F.dense_rank().over(Window.orderBy("label")) - 1).cast("int")))
-    out = out.withColumn("_lab", F.coalesce("label", "blabel"))
-    return (out.join(dense.withColumnRenamed("label", "_lab"), "_lab", "left")
-            .select(key, F.coalesce("cluster", F.lit(-1)).alias("cluster"),
-                    F.col("label").isNotNull().alias("is_core")))
-
-
 def gbt_importance(df: DataFrame, features: list[str], target: str, seed: int = 42
                    ) -> list[tuple[str, float]]:
     """Feature importances of a gradient-boosted regression tree model."""
@@ -269,11 +126,9 @@ def gbt_importance(df: DataFrame, features: list[str], target: str, seed: int =
     return [(f, float(v)) for f, v in zip(features, imp)]
 
 
-
-
 # ---------------------------------------------------------------- silhouette
 
-def silhouette(df: DataFrame, label: str, x: str, y: str, max_bins: int = 4096) -> DataFrame:
+def silhouette(df: DataFrame, label: str, x: str, y: str) -> DataFrame:
     """Mean Euclidean silhouette of ``label`` over points (x, y), where ``x`` is
     a discrete coordinate (such as age in whole years) and ``y`` continuous.
 
@@ -305,7 +160,7 @@ def silhouette(df: DataFrame, label: str, x: str, y: str, max_bins: int = 4096)
     xs = sorted(r[0] for r in pts.select("x").distinct().collect())
     dx_min = min((b - a for a, b in zip(xs, xs[1:])), default=1.0)
     span = (stats["yhi"] - stats["ylo"]) or 1.0
-    bins = int(min(max_bins, max(1, math.ceil(span / (dx_min / 20.0)))))
+    bins = max(1, math.ceil(span / (dx_min / 20.0)))
     h = span / bins
     ylo = stats["ylo"]
     members = pts.withColumn("b", F.least(F.floor((F.col("y") - ylo) / h).cast("int"),

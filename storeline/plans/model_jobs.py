@@ -23,6 +23,7 @@ from storeline.sources.tables import POSITION, Tables, read_table
 SOURCES = {"cust1": "shopper_purchases", "cust2": "store_invoices"}
 SYNTH_ATTRIBUTES = ["gender", "age", "city_category", "stay_in_current_city_years",
                     "marital_status"]
+INVOICE_ATTRIBUTES = ["branch", "city", "customer_type", "gender", "payment_method"]
 
 
 def infer_column_roles(spark: SparkSession, root: str) -> DataFrame:
@@ -96,20 +97,26 @@ def _bands(shoppers: DataFrame) -> DataFrame:
         F.col("age").alias("band"), low.alias("low"), high.alias("high"))
 
 
-def synthesize_from_model(model: dict, bands: DataFrame, n: int, seed: int, start_id: int
-                          ) -> DataFrame:
-    spark = model["rows"].sparkSession
-    rows = spark.range(n).select(F.col("id").alias("_k"))
+def draw_customers(model: dict, attributes: list[str], n: int, seed: int) -> DataFrame:
+    """``n`` rows numbered ``_k``, each with a segment drawn by weight and
+    attributes drawn from that segment's frequencies, one by one."""
+    rows = model["rows"].sparkSession.range(n).select(F.col("id").alias("_k"))
     w = synthesis.cumulative(model["weights"], [], "segment", "weight")
     out = synthesis.draw_categorical(rows.withColumn("_all", F.lit(1)),
                                      w.withColumn("_all", F.lit(1)), ["_all"], "segment",
                                      "segment_id", seed, "_k").drop("_all")
     freqs = model["frequencies"]
-    for col in SYNTH_ATTRIBUTES:
+    for col in attributes:
         table = synthesis.cumulative(
             freqs.where(F.col("column_name") == col).select("segment", "value", "probability"),
             ["segment"], "value", "probability").withColumnRenamed("segment", "segment_id")
         out = synthesis.draw_categorical(out, table, ["segment_id"], "value", col, seed, "_k")
+    return out
+
+
+def synthesize_from_model(model: dict, bands: DataFrame, n: int, seed: int, start_id: int
+                          ) -> DataFrame:
+    out = draw_customers(model, SYNTH_ATTRIBUTES, n, seed)
     b = bands.withColumnRenamed("band", "age")
     out = out.join(F.broadcast(b), "age", "left")
     age = (F.col("low") + F.floor(keyed_uniform(seed, "age_in_band", "_k")
@@ -129,6 +136,13 @@ def synthesize_customers(spark: SparkSession, root: str, n: int = 100000, seed:
     return synthesize_from_model(model, _bands(t.shopper_purchases), n, seed, start).drop("age_band")
 
 
+def synthesize_invoice_customers(spark: SparkSession, root: str, n: int = 100000, seed: int = 42) -> DataFrame:
+    """New online-store customers, numbered after those of the run files."""
+    start = (Tables(spark, root).run_cust2.agg(F.max("unique_id")).first()[0] or 0) + 1
+    out = draw_customers(_model(spark, root, "cust2"), INVOICE_ATTRIBUTES, n, seed)
+    return out.select((F.col("_k") + start).alias("unique_id"), F.col("segment_id").cast("int"), *INVOICE_ATTRIBUTES)
+
+
 def compare_synthetic(spark: SparkSession, root: str, n: int = 100000, seed: int = 42
                       ) -> DataFrame:
     """Total variation distance between real rows and synthetic customers per
@@ -222,7 +236,7 @@ def meta_clusters(spark: SparkSession, root: str, k: int = 9, k_meta: int = 3, s
     shop = ft.user_features(t.shopper_purchases).select(
         F.lit("shopper").alias("source"), F.col("user_id").cast("string").alias("customer"),
         *ft.feature_names())
-    cols = ["branch", "city", "customer_type", "gender", "payment_method"]
+    cols = INVOICE_ATTRIBUTES
     inv = t.store_invoices.withColumn("v", F.col("unit_price") * F.col("quantity"))
     ids = assign_dense_ids(inv.select(*cols).distinct(), cols, 0, "cid")
     lines = sorted(r[0] for r in inv.select(F.lower(F.trim("product_line")).alias("pl"))

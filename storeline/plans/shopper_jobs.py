@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from storeline.operators import clustering as cl
 from storeline.operators import features as ft
+from storeline.operators import proximity
 from storeline.operators.ids import assign_dense_ids
 from storeline.operators.lines import latest_rows
 from storeline.operators.sweep import sums_of_squares
@@ -131,7 +132,7 @@ def knn_distances(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Distance to the k-th nearest shopper, ranked ascending; the global rank
     is numbered by range partitions and offsets, not in one task."""
     feats = _cached_features(spark, root)
-    kth = cl.kth_neighbour_distance(feats, "user_id", FEATURES, k)
+    kth = proximity.kth_neighbour_distance(feats, "user_id", FEATURES, k)
     joined = feats.select("user_id").join(kth, "user_id", "left")
     return assign_dense_ids(joined, [F.col("kth_distance").asc_nulls_last(), F.col("user_id")],
                             0, "rank").select("user_id", "kth_distance", "rank")
@@ -140,7 +141,7 @@ def knn_distances(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 def dbscan_clusters(spark: SparkSession, root: str, eps: float = 1.0, min_samples: int = 3
                     ) -> DataFrame:
     feats = _cached_features(spark, root)
-    return cl.dbscan(feats, "user_id", FEATURES, eps, min_samples)
+    return proximity.density_clusters(feats, "user_id", FEATURES, eps, min_samples)
 
 
 def cluster_counts(spark: SparkSession, root: str) -> DataFrame:

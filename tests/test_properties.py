@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storeline.functions.columns import parse_date_text
 from storeline.operators import clustering as cl
-from storeline.operators import inventory, marts
+from storeline.operators import inventory, marts, proximity
 from storeline.operators import warehouse as wh
 from storeline.operators.lines import latest_rows, prepared_lines
 from storeline.plans import model_jobs, shopper_jobs
@@ -141,7 +141,7 @@ def test_kmeans_assignment_is_stable(spark, small_root):
 def test_knn_and_silhouette_equal_brute_force(spark, small_root):
     feats = shopper_jobs._features(spark, small_root)
     got = {r.user_id: r.kth_distance for r in
-           cl.kth_neighbour_distance(feats, "user_id", shopper_jobs.FEATURES, 5).collect()}
+           proximity.kth_neighbour_distance(feats, "user_id", shopper_jobs.FEATURES, 5).collect()}
     pdf = feats.toPandas()
     X = pdf[shopper_jobs.FEATURES].to_numpy()
     D = np.sqrt(((X[:, None, :] - X[None, :, :]) ** 2).sum(-1))
@@ -173,7 +173,7 @@ def test_dbscan_core_points_match_brute_force(spark):
     pts = np.vstack([rng.normal(0, 0.3, (30, 4)), rng.normal(5, 0.3, (30, 4)), [[20, 20, 20, 20]]])
     rows = [(i, *map(float, p)) for i, p in enumerate(pts)]
     df = spark.createDataFrame(rows, "id long, a double, b double, c double, d double")
-    got = {r.id: (r.cluster, r.is_core) for r in cl.dbscan(df, "id", ["a", "b", "c", "d"], 1.0, 3).collect()}
+    got = {r.id: (r.cluster, r.is_core) for r in proximity.density_clusters(df, "id", ["a", "b", "c", "d"], 1.0, 3).collect()}
     D = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
     core = (D <= 1.0).sum(1) >= 3
     assert [got[i][1] for i in range(len(pts))] == list(core)
