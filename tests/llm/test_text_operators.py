@@ -226,6 +226,24 @@ def test_layout_names_do_not_remove_the_main_text(spark):
         f"{t} card {i}" for i, t in enumerate(said)]
 
 
+def test_long_comments_and_menus_go_and_titles_stay(spark):
+    """Made-up pages of a host with five of them: comments and menu are longer than the article."""
+    page = ('<body class="home"><ul class="main-menu"><li>{menu}</li></ul><div>we sell lamps</div><article class="post comments-open">'
+            '<header class="entry-header"><h1>{title}</h1></header><p>{text} <math><mi>x</mi><mo>=</mo><mn>2</mn></math></p></article>'
+            '<div class="c{i} comments">{talk}</div></body>')
+    made = [{"title": prose(i, 4), "text": prose(i + 40, 60), "talk": prose(i + 80, 200), "menu": prose(i + 9, 90), "i": "abcde"[i]} for i in range(5)]
+    assert main_texts(spark, [page.format(**m) for m in made]) == [f"{m['title']} {m['text']} x=2" for m in made]
+
+
+def test_lists_of_branches_do_not_grow_with_random_names(spark):
+    names = [chr(97 + i % 26) + chr(97 + i // 26) for i in range(200)]
+    frame = spark.createDataFrame([(f'<p>{prose(i, 30)}</p><div class="{n} ad">{prose(i, 3)}</div>', 1, 2) for i, n in enumerate(names)],
+                                  "html string, _host int, _removed int")
+    assert html_text.template_branches(frame, F.lit("h")).count() == 0
+    got = html_text.extract_main_text(frame.withColumn("url", F.lit(None).cast("string")))
+    assert {r.text for r in got.collect()} == {prose(i, 30) for i in range(200)} and {"_host", "_removed"} < set(got.columns)
+
+
 def test_copies_of_a_page_do_not_make_its_host_a_template(spark):
     """Made-up pages: one is stored 300 times, five others once."""
     said = [prose(0, 20)] * 300 + [prose(i, 20) for i in range(1, 6)]
