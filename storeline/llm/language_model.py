@@ -99,14 +99,16 @@ class NgramModel:
     pair_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     word_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     spare: float = 1.0  # share of the lowest order that all words have alike
+    written: frozenset = frozenset()  # kinds and shards that have files
 
     def __getstate__(self):
         return {k: v for k, v in vars(self).items() if k != "_open"}
 
     def look_up(self, kind: str, keys: np.ndarray, width: int = 1) -> np.ndarray:
-        """The numbers stored for each key, zero where it was never counted."""
+        """The numbers stored for each key, zero where it was never counted. A
+        file that was written and is gone is an error."""
         opened = self.__dict__.setdefault("_open", {})
-        out = np.zeros((len(keys), width), np.uint32)
+        out = np.zeros((len(keys), width), np.int64)
         order = np.argsort(keys)
         ordered = keys[order]
         bits = np.uint64(65 - self.shards.bit_length())
@@ -117,10 +119,9 @@ class NgramModel:
             path = f"{self.folder}/{kind}-{shard}"
             if a == b:
                 continue
-            if (kind, shard) not in opened:
-                opened[kind, shard] = [np.memmap(f"{path}.{end}", t, "r") for end, t in
-                                       (("keys", np.uint64), ("counts", np.uint32))] if os.path.exists(path + ".keys") else None
-            if opened[kind, shard]:
+            if (kind, shard) in self.written:
+                if (kind, shard) not in opened:
+                    opened[kind, shard] = open_arrays(path, width)
                 held, numbers = opened[kind, shard]
                 at = np.minimum(np.searchsorted(held, ordered[a:b]), len(held) - 1)
                 found = held[at] == ordered[a:b]
@@ -191,7 +192,7 @@ def train(texts: DataFrame, text: str = "text") -> NgramModel:
             if kind == PAIRS:
                 context = keys >> HALF << HALF
                 first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-                sums = np.stack([np.add.reduceat(x.astype(np.uint32), first) for x in
+                sums = np.stack([np.add.reduceat(x.astype(np.int64), first) for x in
                                  (counts, counts == 1, counts == 2, counts > 2)], axis=1)
                 write_arrays(f"{folder}/{CONTEXTS}-{shard}", context[first], sums)
                 yield from shard_rows(FOLLOWERS, *np.unique(keys << HALF, return_counts=True), shards)
@@ -201,10 +202,13 @@ def train(texts: DataFrame, text: str = "text") -> NgramModel:
 
     first = dealt(texts.select(text).mapInArrow(count, COUNTS)).mapInArrow(store, COUNTS).checkpoint()
     last = dealt(first.where(F.col("kind") == FOLLOWERS)).mapInArrow(store, COUNTS)
-    totals = {kind: np.zeros(6) for kind in (WORDS, PAIRS, FOLLOWERS)}
+    totals, written = {kind: np.zeros(6) for kind in (WORDS, PAIRS, FOLLOWERS)}, set()
     for part in (first, last):
-        for row in part.where(F.col("kind").startswith("total ")).select("kind", "keys").collect():
-            totals[row.kind.split()[1]] += np.frombuffer(row["keys"])
+        for row in part.where(F.col("kind").startswith("total ")).select("kind", "shard", "keys").collect():
+            kind = row.kind.split()[1]
+            totals[kind] += np.frombuffer(row["keys"])
+            written |= {(kind, row.shard)} | ({(CONTEXTS, row.shard)} if kind == PAIRS else set())
+    model.written = frozenset(written)
     model.vocabulary, model.tokens = (int(x) for x in totals[WORDS][4:])
     model.pairs = int(totals[PAIRS][4])
     model.pair_discounts = discounts(totals[PAIRS][:4])
@@ -241,13 +245,22 @@ def totals_row(kind: str, shard: int, counts: np.ndarray) -> pa.RecordBatch:
 
 def write_arrays(path: str, keys: np.ndarray, counts: np.ndarray) -> None:
     """Both arrays under their names at once, so that a task that runs again
-    replaces what it wrote by the same."""
-    for end, array in (("counts", counts.astype(np.uint32)), ("keys", keys)):
+    replaces what it wrote by the same. Counts take 32 bits, or 64 where one of
+    them needs it."""
+    narrow = np.uint32 if counts.max(initial=0) < 1 << 32 else np.uint64
+    for end, array in (("counts", counts.astype(narrow)), ("keys", keys)):
         own = f"{path}.{uuid.uuid4().hex}"
         array.tofile(own)
         os.replace(own, f"{path}.{end}")
 
 
+def open_arrays(path: str, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The arrays that :func:`write_arrays` wrote, mapped into memory."""
+    keys = np.memmap(f"{path}.keys", np.uint64, "r")
+    size = os.path.getsize(f"{path}.counts") // (len(keys) * width)
+    return keys, np.memmap(f"{path}.counts", np.uint32 if size == 4 else np.uint64, "r")
+
+
 def score_texts(df: DataFrame, model: NgramModel, text: str = "text") -> DataFrame:
     """``df`` with the log10 probability of every whole text in ``score``.
 

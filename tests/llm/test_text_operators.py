@@ -226,6 +226,21 @@ def test_layout_names_do_not_remove_the_main_text(spark):
         f"{t} card {i}" for i, t in enumerate(said)]
 
 
+def test_counts_of_a_very_common_word(tmp_path):
+    keys, counts = np.array([3, 9], np.uint64), np.array([5_000_000_000, 2])
+    language_model.write_arrays(str(tmp_path / "words-0"), keys, counts)
+    model = language_model.NgramModel(str(tmp_path), 1, written=frozenset([("words", 0)]))
+    assert model.look_up("words", np.array([9, 4, 3], np.uint64)).tolist() == [2, 0, 5_000_000_000]
+
+
+def test_missing_model_files_are_an_error(spark, docs):
+    model = language_model.train(docs)
+    assert language_model.score_texts(docs, model).where("n_known > 1").count() > 0
+    model.folder += "-moved"
+    with pytest.raises(Exception, match="No such file"):
+        language_model.score_texts(docs, model).collect()
+
+
 def test_long_comments_and_menus_go_and_titles_stay(spark):
     """Made-up pages of a host with five of them: comments and menu are longer than the article."""
     page = ('<body class="home"><ul class="main-menu"><li>{menu}</li></ul><div>we sell lamps</div><article class="post comments-open">'
