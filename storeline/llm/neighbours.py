@@ -4,7 +4,8 @@ Every vector starts with neighbours from a small group around a common pivot.
 Then, again and again, each vector's neighbours (and those that name it) are
 brought together and compared, since neighbours of a neighbour are likely
 neighbours. Queries walk the finished graph greedily from where they stand.
-Comparisons use 8-bit codes of the vectors; final scores use the originals.
+Comparisons use 16-bit codes of the vectors; all that a query finds is scored
+with the originals.
 """
 
 from __future__ import annotations
@@ -26,9 +27,9 @@ FOUND = "array<struct<near:float,id:long>>"
 
 
 def encode(vectors: np.ndarray) -> np.ndarray:
-    """Rows as 8-bit integers, each scaled to its largest part."""
+    """Rows as 16-bit integers, each scaled to its largest part."""
     most = np.abs(vectors).max(axis=1, keepdims=True)
-    return np.rint(vectors / np.where(most > 0, most, 1) * 127).astype(np.int8)
+    return np.rint(vectors / np.where(most > 0, most, 1) * 32767).astype(np.int16)
 
 
 def lengths_of(codes: np.ndarray) -> np.ndarray:
@@ -36,21 +37,22 @@ def lengths_of(codes: np.ndarray) -> np.ndarray:
 
 
 def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Cosines of each row of ``a`` with each of ``b``. The sums are whole
-    numbers, so a pair has the same value wherever it is computed."""
+    """Cosines of each row of ``a`` with each of ``b``, less 1: so 32 bits still
+    tell near copies apart. The sums are whole numbers, so a pair has the same
+    value wherever it is computed."""
     a, b = a.astype(np.float64), b.astype(np.float64)
-    return (a @ b.T / (lengths_of(a)[:, None] * lengths_of(b)[None] + 1e-300)).astype(np.float32)
+    return (a @ b.T / (lengths_of(a)[:, None] * lengths_of(b)[None] + 1e-300) - 1).astype(np.float32)
 
 
 def row_cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Cosines of the rows of ``a`` with those of ``b`` beside them."""
+    """Cosines of the rows of ``a`` with those of ``b`` beside them, less 1."""
     a, b = a.astype(np.float64), b.astype(np.float64)
-    return ((a * b).sum(axis=1) / (lengths_of(a) * lengths_of(b) + 1e-300)).astype(np.float32)
+    return ((a * b).sum(axis=1) / (lengths_of(a) * lengths_of(b) + 1e-300) - 1).astype(np.float32)
 
 
 def codes_of(column: pa.Array) -> np.ndarray:
     held = column.to_pylist()
-    return np.frombuffer(b"".join(held), np.int8).reshape(len(held), -1)
+    return np.frombuffer(b"".join(held), np.int16).reshape(len(held), -1)
 
 
 def keep_best(lists: DataFrame, key: str, most: int) -> DataFrame:
@@ -108,7 +110,7 @@ def compare_together(groups: DataFrame, most: int) -> DataFrame:
                     if k < 1:
                         continue
                     close = cosines(codes[start:end], codes[start:end])
-                    np.fill_diagonal(close, -2)
+                    np.fill_diagonal(close, -3)
                     top = np.argpartition(-close, k - 1, axis=1)[:, :k]
                     nodes.append(ids[start:end])
                     sizes.append(np.full(end - start, k))
@@ -134,7 +136,7 @@ def settle(pivots):
             own = np.zeros((len(codes), STARTS), np.int64)  # few vectors, and none of them picked: one group
             for start, chosen in enumerate(pivots.value):
                 if chosen and len(codes):
-                    own[:, start] = cosines(codes, np.stack([np.frombuffer(c, np.int8) for c in chosen])).argmax(axis=1)
+                    own[:, start] = cosines(codes, np.stack([np.frombuffer(c, np.int16) for c in chosen])).argmax(axis=1)
             own += np.arange(STARTS) * PIVOTS
             offsets = np.arange(len(codes) + 1, dtype=np.int32) * STARTS
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(own.ravel()))],
@@ -251,7 +253,7 @@ def nearest_neighbours(df: DataFrame, is_query: Column, vec_id: str = "vec_id",
     reached = walk(graph, nodes, nodes.join(asked.select("id").distinct(), "id"), beam)
 
     # Codes decide who is looked at, the original vectors who is nearest.
-    close = reached.select("query", F.explode(F.concat(F.array("query"), F.slice("found.id", 1, 4 * most))).alias("id"))
+    close = reached.select("query", F.explode(F.concat(F.array("query"), "found.id")).alias("id"))
     dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
     own = nodes.select(F.col("id").alias("query"), F.col("vector").alias("own"))
     scored = (close.join(nodes.select("id", "ids", "vector"), "id").join(own, "query").withColumn(

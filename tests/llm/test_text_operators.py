@@ -288,6 +288,19 @@ def test_neighbours_against_brute_force(spark):
     assert [i for i, _ in got[0]] == [50, 51, 52, 53, 54]
 
 
+def test_neighbours_among_near_copies(spark):
+    """Random vectors, 300 of them copies of one with a little noise."""
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(900, 24))
+    vectors[:300] = vectors[0] + rng.normal(scale=2e-3, size=(300, 24))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(frame, F.col("vec_id") % 10 == 0).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = unit @ unit.T - 3 * np.eye(len(unit))
+    hits = [r.vec_id in np.argsort(-close[r.query_id])[:5] for r in found if r.query_id < 300]
+    assert len(hits) == 150 and sum(hits) >= 0.9 * 150
+
+
 def test_neighbours_are_found_across_the_parts_of_crowded_groups(spark, monkeypatch):
     """Random vectors, many more than the pivots can part."""
     monkeypatch.setattr(neighbours, "PIVOTS", 2)
