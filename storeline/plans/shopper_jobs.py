@@ -101,9 +101,7 @@ def shopper_segmentation(spark: SparkSession, root: str, k: int = 5, seed: int =
 
 def elbow_curve(spark: SparkSession, root: str, ks: range = range(2, 50), seed: int = 42) -> DataFrame:
     """Within-cluster sum of squares of the shopper features for each k."""
-    feats = _features(spark, root).select(*FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = sums_of_squares(feats, ks, seed)
-    feats.unpersist()
+    rows = sums_of_squares(_features(spark, root).select(*FEATURES), ks, seed)
     return spark.createDataFrame(rows, "k int, wcss double")
 
 

@@ -59,6 +59,19 @@ def test_all_k_settle_on_separate_groups(spark):
     assert sweep.sums_of_squares(few, range(2, 4), 1) == [(2, 0.0), (3, 0.0)]
 
 
+def dealt_to(monkeypatch) -> list[int]:
+    """Filled with the number of partitions that each pass of the clusterings compares."""
+    parts, one_pass = [], sweep.one_pass
+    monkeypatch.setattr(sweep, "one_pass", lambda blocks, *a: parts.append(blocks.getNumPartitions()) or one_pass(blocks, *a))
+    return parts
+
+
+def test_few_vectors_are_compared_on_all_cores(spark, monkeypatch):
+    parts = dealt_to(monkeypatch)
+    sweep.sums_of_squares(spark.range(100).selectExpr("double(id * id % 37) a").coalesce(1), range(2, 4), 1)
+    assert set(parts) == {spark.sparkContext.defaultParallelism}
+
+
 def test_lookup_check_finds_broken_rows(spark):
     schema = "customer_id long, cust1_id long, cust2_id long"
     wh.check_lookup(spark.createDataFrame([(1, 5, None), (2, None, 5)], schema))
