@@ -110,9 +110,8 @@ def elbow_curve_scaled(spark: SparkSession, root: str, ks: range = range(2, 50),
     feats = _features(spark, root).select(*FEATURES)
     stats = feats.agg(*[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("dev")).alias(c) for c in FEATURES]).first()
     scaled = feats.select(*[(F.lit(0.0) if not stats[c].dev else (F.col(c) - stats[c].mean) / stats[c].dev).alias(c)
-                            for c in FEATURES]).persist(StorageLevel.MEMORY_AND_DISK)
+                            for c in FEATURES])
     rows = sums_of_squares(scaled, ks, seed)
-    scaled.unpersist()
     return spark.createDataFrame(rows, "k int, wcss double")
 
 

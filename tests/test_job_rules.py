@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storeline.operators import features, inventory, marts, offers, reexports, roles, sweep
 from storeline.operators import warehouse as wh
-from storeline.plans import inventory_jobs, mart_jobs, model_jobs, runs_jobs, warehouse_jobs
+from storeline.plans import inventory_jobs, mart_jobs, model_jobs, runs_jobs, shopper_jobs, warehouse_jobs
 from storeline.sources import snapshots
 from storeline.sources.tables import POSITION, Tables, read_table
 
@@ -72,6 +72,14 @@ def test_few_vectors_are_compared_on_all_cores(spark, monkeypatch):
     assert set(parts) == {spark.sparkContext.defaultParallelism}
 
 
+def test_scaled_features_are_kept_once(spark, small_root, monkeypatch):
+    kept = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before, during, one_pass = kept(), [], sweep.one_pass
+    monkeypatch.setattr(sweep, "one_pass", lambda *a: during.append(kept()) or one_pass(*a))
+    shopper_jobs.elbow_curve_scaled(spark, small_root, range(2, 4))
+    assert max(during) <= before + 2 and kept() == before  # the vectors, as rows and as matrices
+
+
 def test_lookup_check_finds_broken_rows(spark):
     schema = "customer_id long, cust1_id long, cust2_id long"
     wh.check_lookup(spark.createDataFrame([(1, 5, None), (2, None, 5)], schema))
