@@ -32,6 +32,12 @@ def test_panels_do_not_change_recommendations(spark, monkeypatch, cells):
     assert whole and sorted(map(tuple, baskets.recommend_products(tx).collect())) == whole
 
 
+def test_similarities_stay_in_their_task(spark, capsys):
+    tx = spark.createDataFrame([("Cust1", u, p, "x", None) for u in range(9) for p in range(u, u + 3)], LINE)
+    baskets.recommend_products(tx).explain("extended")
+    assert "likeness" not in capsys.readouterr().out
+
+
 def test_rules_of_four_baskets(spark):
     held = [(1, "a"), (1, "b"), (2, "a "), (2, "B"), (3, "a"), (4, "c")]
     tx = spark.createDataFrame([("Cust1", u, 1, c, "20250101") for u, c in held], LINE)
