@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storeline.operators import clustering as cl
 from storeline.operators import features as ft
 from storeline.operators import proximity
+from storeline.operators.dealing import VECTORS, spread
 from storeline.operators.ids import assign_dense_ids
 from storeline.operators.lines import latest_rows
 from storeline.operators.sweep import sums_of_squares
@@ -157,6 +158,7 @@ def silhouette_score(spark: SparkSession, root: str) -> DataFrame:
 def feature_importance(spark: SparkSession, root: str, top: int = 10, seed: int = 42
                        ) -> DataFrame:
     shoppers = Tables(spark, root).shopper_purchases.where(F.col("purchase").isNotNull())
+    shoppers = spread(shoppers, shoppers.count(), VECTORS)
     encoded = ft.one_hot(shoppers, ATTRIBUTES, keep=["purchase"], sep="=")
     names = [c for c in encoded.columns if c != "purchase"]
     safe = [f"x{i}" for i in range(len(names))]
