@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.functions.columns import parse_date_text
+from storeline.operators.dealing import LINES, spread
 
 PURCHASE = ["cust_type", "unique_id", "product_id", "unit_price", "quantity", "day"]
 
@@ -24,7 +25,8 @@ def restated_daily_sales(tx: DataFrame) -> DataFrame:
     """
     rows = tx.select(F.lower(F.trim("cust_type")).alias("cust_type"), "unique_id", "product_id", "unit_price", "quantity",
                      parse_date_text("date_purchased").alias("day"), "transaction_id", "run_id").where("day is not null")
-    lines = rows.repartition(*PURCHASE).groupBy(*PURCHASE, "transaction_id").agg(F.array_sort(F.collect_set("run_id")).alias("runs"))
+    dealt = spread(rows.repartition(*PURCHASE), tx.count(), LINES, *PURCHASE)
+    lines = dealt.groupBy(*PURCHASE, "transaction_id").agg(F.array_sort(F.collect_set("run_id")).alias("runs"))
     # A line counts once in every run that holds it, and once in all (its first run).
     held = lines.select(*PURCHASE, F.posexplode_outer("runs").alias("place", "run_id"))
     by_run = held.groupBy(*PURCHASE, "run_id").agg(

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from storeline.operators import reexports
 from storeline.operators.dealing import spread
 from storeline.plans import shopper_jobs
 from storeline.sources.tables import Tables
@@ -26,6 +27,12 @@ def test_few_rows_stay_as_they_are(spark):
     assert spread(df, 100, 10, "id").rdd.getNumPartitions() == 10
 
 
+def test_reexports_are_found_in_small_parts(monkeypatch, sales, capsys):
+    monkeypatch.setattr(reexports, "LINES", 100)
+    reexports.restated_daily_sales(sales).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_trees_are_grown_from_small_parts(monkeypatch, spark, small_root):
     held = []
     monkeypatch.setattr(shopper_jobs, "VECTORS", 100)
