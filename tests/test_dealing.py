@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from storeline.operators import reexports
+from storeline.operators import lines, reexports
 from storeline.operators.dealing import spread
 from storeline.plans import shopper_jobs
 from storeline.sources.tables import Tables
@@ -27,6 +27,14 @@ def test_few_rows_stay_as_they_are(spark):
     assert spread(df, 100, 10, "id").rdd.getNumPartitions() == 10
 
 
+def test_distinct_lines_are_picked_in_small_parts(monkeypatch, sales):
+    whole = lines.distinct_lines(sales)
+    monkeypatch.setattr(lines, "LINES", 100)
+    parts = lines.distinct_lines(sales)
+    assert most_rows(parts) < 200 < most_rows(whole)
+    assert parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty()
+
+
 def test_reexports_are_found_in_small_parts(monkeypatch, sales, capsys):
     monkeypatch.setattr(reexports, "LINES", 100)
     reexports.restated_daily_sales(sales).explain()
