@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.columns import clean_label, order_value
+from storeline.operators.dealing import LINES, spread
 
 
 def load_outcomes(tx: DataFrame, cust1: DataFrame, cust2: DataFrame) -> DataFrame:
@@ -16,6 +17,7 @@ def load_outcomes(tx: DataFrame, cust1: DataFrame, cust2: DataFrame) -> DataFram
              .unionByName(cust2.select(F.lit("cust2").alias("_kind"), F.col("unique_id").alias("_id")))
              .where("_id is not null").distinct())
     rows = tx.join(known, (clean_label("cust_type") == F.col("_kind")) & (F.col("unique_id") == F.col("_id")), "left")
+    rows = spread(rows, tx.count(), LINES, "transaction_id")
     found = F.col("_id").isNotNull()
     first = Window.partitionBy("transaction_id", found).orderBy("run_time", "run_id", order_value().desc_nulls_last())
     return (rows.withColumn("_n", F.row_number().over(first))

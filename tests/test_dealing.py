@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from storeline.operators import lines, reexports
+from storeline.operators import audit, lines, reexports
 from storeline.operators.dealing import spread
 from storeline.plans import shopper_jobs
 from storeline.sources.tables import Tables
@@ -35,6 +35,12 @@ def test_distinct_lines_are_picked_in_small_parts(monkeypatch, sales):
     assert parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty()
 
 
+def test_loads_are_audited_in_small_parts(monkeypatch, sales, spark, small_root):
+    t = Tables(spark, small_root)
+    monkeypatch.setattr(audit, "LINES", 100)
+    assert most_rows(audit.load_outcomes(sales, t.run_cust1, t.run_cust2)) < 250
+
+
 def test_reexports_are_found_in_small_parts(monkeypatch, sales, capsys):
     monkeypatch.setattr(reexports, "LINES", 100)
     reexports.restated_daily_sales(sales).explain()
