@@ -14,6 +14,7 @@ from storeline.operators import clustering as cl
 from storeline.operators import features as ft
 from storeline.operators import profiles, roles, synthesis, taxonomy
 from storeline.operators.cleaning import age_band_bounds
+from storeline.operators.dealing import VECTORS, spread
 from storeline.operators.ids import assign_dense_ids
 from storeline.operators.lines import distinct_lines
 from storeline.operators import pricing
@@ -45,7 +46,7 @@ def fit_source(df: DataFrame, k: int = 5, seed: int = 42) -> dict:
     col_roles = roles.infer_roles(df)
     cats = [c for c, r, _ in col_roles if r == "categorical"]
     nums = [c for c, r, _ in col_roles if r == "numeric"]
-    rows = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    rows = spread(df, df.count(), VECTORS).withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
     enc = ft.one_hot(rows, cats, keep=["_row", *nums], sep="=")
     enc = enc.toDF("_row", *[f"v{i}" for i in range(len(enc.columns) - 1)])
     enc = enc.select("_row", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storeline.operators import audit, lines, reexports
 from storeline.operators.dealing import spread
-from storeline.plans import shopper_jobs
+from storeline.plans import model_jobs, shopper_jobs
 from storeline.sources.tables import Tables
 
 
@@ -53,3 +53,11 @@ def test_trees_are_grown_from_small_parts(monkeypatch, spark, small_root):
     monkeypatch.setattr(shopper_jobs.cl, "gbt_importance", lambda df, *_: held.append(most_rows(df)) or [("x0", 1.0)])
     shopper_jobs.feature_importance(spark, small_root)
     assert held[0] <= 110
+
+
+def test_segments_are_fitted_on_small_parts(monkeypatch, spark, small_root):
+    held, kmeans = [], model_jobs.cl.kmeans
+    monkeypatch.setattr(model_jobs, "VECTORS", 50)
+    monkeypatch.setattr(model_jobs.cl, "kmeans", lambda df, *a, **k: held.append(most_rows(df)) or kmeans(df, *a, **k))
+    model_jobs.fit_source(Tables(spark, small_root).store_invoices)
+    assert held[0] <= 60
