@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from storeline.functions.columns import cust_type, date_key, parse_date_text
 from storeline.operators import warehouse as wh
+from storeline.operators.dealing import LINES, spread
 from storeline.operators.ids import assign_dense_ids
 from storeline.operators.lines import pick_one
 from storeline.operators.marts import FACT_COLUMNS
@@ -190,6 +191,7 @@ class StandingWarehouse:
             lines = lines.join(held.select("transaction_id"), "transaction_id", "left_anti")
         customers = lookup.select("kind", "unique_id", "customer_id", "first_run_time")
         known = lines.join(customers, ["kind", "unique_id"]).where("first_run_time <= run_time")
+        known = spread(known, transactions.count(), LINES, "transaction_id")
         return pick_one(known, ["transaction_id"], [F.col("run_time"), F.col("run_id")]).select(
             "transaction_id", "customer_id", "product_id", "unit_price", "quantity",
             parse_date_text("date_purchased").alias("date_purchased"), "category", "run_id")
