@@ -76,12 +76,13 @@ def dim_date(tx: DataFrame, start: str, end: str | None = None) -> DataFrame:
         F.rpad(F.date_format("real_date", "EEEE"), 9, " ").alias("weekday_name"))
 
 
-def fct_order(tx: DataFrame, dim_cust: DataFrame) -> DataFrame:
-    """One row per staged transaction whose customer is in the dimension."""
+def fct_order(tx: DataFrame, dim_cust: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per staged transaction whose customer is in the dimension, with
+    further columns of the transaction named by ``keep``."""
     return (stage_transactions(tx)
             .join(dim_cust.select("customer_id", "segment_id"), "customer_id")
             .select(date_key("date_purchased").alias("date_key"), "customer_id", "segment_id",
-                    "product_id", "transaction_id", "quantity", "unit_price", "category"))
+                    "product_id", "transaction_id", "quantity", "unit_price", "category", *keep))
 
 
 def fct_order_incremental(existing: DataFrame | None, source: DataFrame,
@@ -130,29 +131,34 @@ def build_marts(spark: SparkSession, wh: dict[str, DataFrame], date_end: str | N
     }
 
 
-def segment_at_add(fact: DataFrame, tx_first_run: DataFrame, history: DataFrame) -> DataFrame:
+def segment_changes(exports: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """(keys..., changes): the segments a customer has had, each with the run
+    ordinal from which it held, oldest first.
+
+    ``exports`` has one row per export with its ``run_ord`` and ``segment_id``;
+    of several in one run the last by ``order`` counts. Only changes are kept,
+    so the list stays short however many runs exported the customer.
+    """
+    rows = F.array_sort(F.collect_list(F.struct("run_ord", order, "segment_id")))
+    packed = exports.groupBy(*keys).agg(rows.alias("changes"))
+    return packed.withColumn("changes", F.transform(
+        F.filter("changes", lambda x, i: (i == 0) | ~x.segment_id.eqNullSafe(F.get("changes", i - 1).segment_id)),
+        lambda x: F.struct(x.run_ord.alias("run_ord"), x.segment_id.alias("segment_id"))))
+
+
+def segment_at_add(fact: DataFrame, changes: DataFrame) -> DataFrame:
     """Segment of each fact row as of the run in which the row was first added.
 
-    ``tx_first_run``: (transaction_id, tx_run) -- run ordinal of the line's
-    earliest export; ``history``: (customer_id, run_ord, segment_id[,
-    export_order]) -- every export of the customer. The row enters the fact once both the line and its
-    customer were loaded, so at run max(tx_run, customer's first run); its
-    segment is the customer's latest export up to that run. The range lookup
-    runs per customer over that customer's few exports, after reducing the
-    fact to distinct (customer, add run) pairs.
+    ``fact`` carries ``run_ord``, the run ordinal of the line's earliest export;
+    ``changes`` has each customer's :func:`segment_changes`. The row enters the
+    fact once both the line and its customer were loaded, so at the later of the
+    line's run and the customer's first; its segment is the customer's latest
+    export up to that run.
     """
-    # a customer exported twice in one run: the later written export wins
-    order = "export_order" if "export_order" in history.columns else "run_ord"
-    first_cust = history.groupBy("customer_id").agg(F.min("run_ord").alias("cust_run"))
-    f = (fact.join(tx_first_run, "transaction_id")
-         .join(first_cust, "customer_id")
-         .withColumn("add_run", F.greatest("tx_run", "cust_run")))
-    pairs = f.select("customer_id", "add_run").distinct()
-    seg = (pairs.join(history, "customer_id").where(F.col("run_ord") <= F.col("add_run"))
-           .groupBy("customer_id", "add_run")
-           .agg(F.max_by("segment_id", order).alias("seg_at_add")))
-    return (f.join(seg, ["customer_id", "add_run"], "left")
-            .withColumn("segment_id", F.col("seg_at_add")).select(*FACT_COLUMNS))
+    added = F.greatest(F.col("run_ord"), F.col("changes")[0].run_ord)
+    until = F.filter("changes", lambda x: x.run_ord <= added)
+    return (fact.join(changes, "customer_id")
+            .withColumn("segment_id", F.element_at(until, -1).segment_id).select(*FACT_COLUMNS))
 
 
 def run_ordinals(*frames: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from storeline.operators import marts
 from storeline.operators import warehouse as wh
-from storeline.operators.lines import distinct_lines
 from storeline.session import scratch_path
 from storeline.sources.tables import POSITION, Tables
 
@@ -68,23 +67,21 @@ def fct_order_incremental(spark: SparkSession, root: str, existing: DataFrame |
     """
     t = Tables(spark, root)
     state = _warehouse(t)
-    fact = marts.build_marts(spark, state)["fct_order"]
+    built = marts.build_marts(spark, state)
     if full_refresh:
-        return fact
-    runs = marts.run_ordinals(t.run_transactions, t.run_cust1, t.run_cust2)
-    tx_run = (distinct_lines(t.run_transactions).join(runs, ["run_time", "run_id"])
-              .select("transaction_id", F.col("run_ord").alias("tx_run")))
-    keys = wh.lookup_keys(state["customers_lookup"])
-    exports = (t.run_cust1.select(F.lit("Cust1").alias("kind"), "unique_id", "segment_id",
-                                  "run_time", "run_id", POSITION)
-               .unionByName(t.run_cust2.select(F.lit("Cust2").alias("kind"), "unique_id",
-                                               "segment_id", "run_time", "run_id", POSITION))
-               .where(F.col("unique_id").isNotNull()))
-    history = (exports.join(keys, ["kind", "unique_id"]).join(runs, ["run_time", "run_id"])
-               .select("customer_id", "run_ord", "segment_id",
-                       F.struct("run_ord", POSITION).alias("export_order")))
-    source = marts.segment_at_add(fact, tx_run, history)
-    return marts.fct_order_incremental(existing, source)
+        return built["fct_order"]
+    runs = F.broadcast(marts.run_ordinals(t.run_transactions, t.run_cust1, t.run_cust2))
+    lookup = state["customers_lookup"]
+    # lines carry their run through the joins, so that they are sorted by id only once
+    lines = wh.resolve_transactions(t.run_transactions, lookup, keep=("run_time",))
+    fact = marts.fct_order(lines, built["dim_customers"], keep=("run_time", "run_id")).join(runs, ["run_time", "run_id"])
+    columns = ["unique_id", "segment_id", "run_time", "run_id", POSITION]
+    exports = (t.run_cust1.select(F.lit("Cust1").alias("kind"), *columns)
+               .unionByName(t.run_cust2.select(F.lit("Cust2").alias("kind"), *columns))
+               .where(F.col("unique_id").isNotNull()).join(runs, ["run_time", "run_id"]))
+    changes = marts.segment_changes(exports, ["kind", "unique_id"], POSITION)
+    changes = changes.join(wh.lookup_keys(lookup), ["kind", "unique_id"]).select("customer_id", "changes")
+    return marts.fct_order_incremental(existing, marts.segment_at_add(fact, changes))
 
 
 def segment_category_revenue(spark: SparkSession, root: str) -> DataFrame:

@@ -135,6 +135,11 @@ def test_star_schema_reports_failing_tests(spark, small_root, monkeypatch, caplo
     assert "dim_products fails its test unique" in caplog.text
 
 
+def test_fact_reads_sales_lines_once(spark, small_root, capsys):
+    mart_jobs.fct_order_incremental(spark, small_root).explain()
+    assert capsys.readouterr().out.count("ReadSchema: struct<transaction_id") == 1
+
+
 def test_fact_grows_on_existing_rows_or_is_built_again(spark, small_root):
     fact = mart_jobs.fct_order_incremental(spark, small_root).checkpoint()
     held = fact.where("transaction_id % 2 = 0").withColumn("segment_id", F.lit(-1))
