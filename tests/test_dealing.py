@@ -27,6 +27,10 @@ def test_few_rows_stay_as_they_are(spark):
     assert spread(df, 100, 10, "id").rdd.getNumPartitions() == 10
 
 
+def test_rows_are_never_dealt_over_more_parts_than_are_written_directly(spark):
+    assert spread(spark.range(100), 1000, 1, "id").rdd.getNumPartitions() == 200
+
+
 def test_distinct_lines_are_picked_in_small_parts(monkeypatch, sales):
     whole = lines.distinct_lines(sales)
     monkeypatch.setattr(lines, "LINES", 100)
