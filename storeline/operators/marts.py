@@ -80,7 +80,7 @@ def fct_order(tx: DataFrame, dim_cust: DataFrame, keep: tuple[str, ...] = ()) ->
     """One row per staged transaction whose customer is in the dimension, with
     further columns of the transaction named by ``keep``."""
     return (stage_transactions(tx)
-            .join(dim_cust.select("customer_id", "segment_id"), "customer_id")
+            .join(dim_cust.select("customer_id", "segment_id").hint("shuffle_hash"), "customer_id")
             .select(date_key("date_purchased").alias("date_key"), "customer_id", "segment_id",
                     "product_id", "transaction_id", "quantity", "unit_price", "category", *keep))
 

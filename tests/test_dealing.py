@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from storeline.operators import audit, lines, reexports
+from storeline.operators import audit, lines, reexports, warehouse
 from storeline.operators.dealing import spread
 from storeline.plans import model_jobs, shopper_jobs
 from storeline.sources.tables import Tables
@@ -39,6 +39,12 @@ def test_distinct_lines_are_picked_in_small_parts(monkeypatch, sales):
     assert parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty()
 
 
+def test_lines_are_not_sorted_to_find_their_customer(sales, spark, small_root, capsys):
+    t = Tables(spark, small_root)
+    warehouse.resolve_transactions(sales, warehouse.extend_lookup(None, t.run_cust1, t.run_cust2)).explain()
+    assert "ShuffledHashJoin" in capsys.readouterr().out
+
+
 def test_loads_are_audited_in_small_parts(monkeypatch, sales, spark, small_root):
     t = Tables(spark, small_root)
     monkeypatch.setattr(audit, "LINES", 100)
