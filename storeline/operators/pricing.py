@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.columns import clean_label, keyed_uniform
+from storeline.operators.dealing import LINES, parts_for
 from storeline.operators.ids import assign_dense_ids
 from storeline.operators.taxonomy import best_node
 
@@ -137,8 +138,10 @@ def fit_distributions(long_obs: DataFrame, min_kde: int = 5) -> DataFrame:
 def kde_samples(long_obs: DataFrame, dists: DataFrame) -> DataFrame:
     """Stored samples of each 'kde' distribution, numbered 0..n-1 per
     (path, measure) so draws are an equi-join on a sample index."""
-    kde = dists.where(F.col("kind") == "kde").select("category_path", "measure")
+    fitted = dists.where(F.col("kind") == "kde")
+    rows = fitted.agg(F.sum("n")).first()[0] or 0
+    kde = fitted.select("category_path", "measure")
     vals = long_obs.where(F.col("value").isNotNull()).join(kde, ["category_path", "measure"])
     numbered = assign_dense_ids(vals, ["category_path", "measure", "value"], 0, "sample_index",
-                                group_by=["category_path", "measure"])
+                                group_by=["category_path", "measure"], parts=parts_for(dists.sparkSession, rows, LINES))
     return numbered.withColumn("sample_index", F.col("sample_index") - 1)

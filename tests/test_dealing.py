@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from storeline.operators import audit, lines, reexports, warehouse
+from storeline.operators import audit, lines, pricing, reexports, warehouse
 from storeline.operators.dealing import spread
 from storeline.plans import model_jobs, shopper_jobs
 from storeline.sources.tables import Tables
@@ -57,6 +57,18 @@ def test_reexports_are_found_in_small_parts(monkeypatch, sales, capsys):
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
+def test_samples_are_numbered_in_small_parts(monkeypatch, spark):
+    # made-up prices of two categories, the first far larger
+    prices = spark.range(1000).selectExpr("if(id < 900, 'a', 'b') AS category_path", "'price' AS measure", "cast(id * 7 % 1000 AS double) AS value")
+    monkeypatch.setattr(pricing, "LINES", 100)
+    samples = pricing.kde_samples(prices, pricing.fit_distributions(prices))
+    assert most_rows(samples) < 250
+    for path, size in (("a", 900), ("b", 100)):
+        found = samples.where(F.col("category_path") == path).orderBy("sample_index").collect()
+        assert [r.sample_index for r in found] == list(range(size))
+        assert [r.value for r in found] == sorted(r.value for r in found)
+
+
 def test_trees_are_grown_from_small_parts(monkeypatch, spark, small_root):
     held = []
     monkeypatch.setattr(shopper_jobs, "VECTORS", 100)
